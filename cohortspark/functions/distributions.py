@@ -9,6 +9,7 @@ series expansions (Lentz's method), accurate to about 1e-14.
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
 import numpy as np
 
@@ -170,3 +171,8 @@ def hypergeom_upper(k, set_size, n_draws, universe) -> np.ndarray:
         m = max(terms)
         return min(1.0, math.exp(m) * sum(math.exp(t - m) for t in terms))
     return _vec(one, k, set_size, n_draws, universe)
+
+
+def norm_ppf_scalar(p: float) -> float:
+    """Inverse standard normal CDF of one probability."""
+    return NormalDist().inv_cdf(p)

@@ -18,10 +18,11 @@ from cohortspark.functions.normal import blom
 DEFAULT_BUCKETS = 32
 
 
-def average_rank(df: DataFrame, by: list[str], value: str, rank_col: str = "rank",
-                 n_col: str = "n", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add the average (mid) rank of ``value`` within ``by`` and the group's
-    non-null count.  Rows with a null value keep null rank."""
+def value_positions(df: DataFrame, by: list[str], value: str,
+                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Distinct ``(by, value)`` with the 1-based positions ``_lo``..``_hi``
+    its copies occupy in the group's ascending order, and the group's
+    non-null count ``_n``.  Nulls are ignored."""
     by = list(by)
     vals = df.where(F.col(value).isNotNull())
     dist = vals.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_m"))
@@ -30,7 +31,8 @@ def average_rank(df: DataFrame, by: list[str], value: str, rank_col: str = "rank
         F.percentile_approx(value, probs, 1000).alias("_cuts"),
         F.sum("_m").alias("_n"),
     )
-    dist = dist.join(cuts, by, "inner") if by else dist.crossJoin(cuts)
+    # one row per group: small next to the rows, so it is broadcast
+    dist = dist.join(F.broadcast(cuts), by, "inner") if by else dist.crossJoin(F.broadcast(cuts))
     dist = dist.withColumn(
         "_b", F.size(F.filter("_cuts", lambda c: c < F.col(value))))
     wb = Window.partitionBy(*by, "_b").orderBy(value).rowsBetween(
@@ -40,15 +42,68 @@ def average_rank(df: DataFrame, by: list[str], value: str, rank_col: str = "rank
     wo = Window.partitionBy(*by).orderBy("_b").rowsBetween(
         Window.unboundedPreceding, -1)
     sizes = sizes.withColumn("_off", F.coalesce(F.sum("_bm").over(wo), F.lit(0)))
-    ranked = dist.join(sizes, by + ["_b"], "inner").select(
+    return dist.join(sizes, by + ["_b"], "inner").select(
+        *by, value,
+        (F.col("_off") + F.col("_cum") - F.col("_m") + 1).alias("_lo"),
+        (F.col("_off") + F.col("_cum")).alias("_hi"),
+        F.col("_n"),
+    )
+
+
+def average_rank(df: DataFrame, by: list[str], value: str, rank_col: str = "rank",
+                 n_col: str = "n", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add the average (mid) rank of ``value`` within ``by`` and the group's
+    non-null count.  Rows with a null value keep null rank."""
+    by = list(by)
+    ranked = value_positions(df, by, value, buckets).select(
         *by, value,
-        (F.col("_off") + F.col("_cum") - F.col("_m") + (F.col("_m") + 1) / 2.0)
-        .cast("double").alias(rank_col),
+        ((F.col("_lo") + F.col("_hi")) / 2.0).cast("double").alias(rank_col),
         F.col("_n").alias(n_col),
     )
     return df.join(ranked, by + [value], "left")
 
 
+def exact_quantiles(df: DataFrame, by: list[str], value: str,
+                    probs: dict[str, float], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Exact quantiles per group, interpolated at position (n - 1)p of the
+    sorted non-null values (1, 2, 3, 10 give 1.75, 2.5, 4.75 for the
+    quartiles).  ``probs`` maps output column -> p.  Also returns ``n``.
+
+    Built from :func:`value_positions`: the order statistics needed are
+    found by a broadcast range lookup, so no group is sorted in one task.
+    """
+    by = list(by)
+    pos = value_positions(df, by, value, buckets)
+    groups = pos.select(*by, "_n").distinct()
+    targets = groups.select(
+        *by, "_n",
+        F.explode(F.array(*[
+            F.struct(F.lit(name).alias("_q"), F.lit(float(p)).alias("_p"))
+            for name, p in probs.items()])).alias("_t"))
+    targets = targets.select(
+        *by, "_n", "_t._q", (F.lit(1.0) + (F.col("_n") - 1) * F.col("_t._p")).alias("_pos"))
+    targets = targets.select(
+        *by, "_n", "_q", F.floor("_pos").alias("_k1"), F.ceil("_pos").alias("_k2"),
+        (F.col("_pos") - F.floor("_pos")).alias("_frac"))
+    # targets: groups x probs rows, bounded by the number of groups
+    hit = pos.alias("v").join(
+        F.broadcast(targets.alias("t")),
+        [F.col(f"v.{b}").eqNullSafe(F.col(f"t.{b}")) for b in by]
+        + [((F.col("t._k1") >= F.col("v._lo")) & (F.col("t._k1") <= F.col("v._hi")))
+           | ((F.col("t._k2") >= F.col("v._lo")) & (F.col("t._k2") <= F.col("v._hi")))],
+        "inner")
+    k1v = F.when((F.col("t._k1") >= F.col("v._lo")) & (F.col("t._k1") <= F.col("v._hi")),
+                 F.col(f"v.{value}"))
+    k2v = F.when((F.col("t._k2") >= F.col("v._lo")) & (F.col("t._k2") <= F.col("v._hi")),
+                 F.col(f"v.{value}"))
+    per = hit.groupBy(*[F.col(f"t.{b}").alias(b) for b in by], F.col("t._q").alias("_q"),
+                      F.col("t._n").alias("n")).agg(
+        F.max(k1v).alias("_v1"), F.max(k2v).alias("_v2"), F.max("t._frac").alias("_frac"))
+    per = per.withColumn("_val", F.col("_v1") + (F.col("_v2") - F.col("_v1")) * F.col("_frac"))
+    names = list(probs)
+    return per.groupBy(*by, "n").pivot("_q", names).agg(F.first("_val"))
+
+
 def rank_normalise(df: DataFrame, by: list[str], value: str, out: str = "z",
                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Blom inverse-normal transform of ``value`` within ``by`` (nulls stay
