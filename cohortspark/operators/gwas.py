@@ -129,7 +129,7 @@ def manhattan(variant_stats: DataFrame, loci_table: DataFrame, max_labels: int =
     leads = loci_table.select("trait", F.col("lead_variant").alias("variant_id"),
                               F.lit(True).alias("_lead"))
     j = v.join(F.broadcast(offsets.select("chrom", "_off")), "chrom") \
-         .join(F.broadcast(nhits), "trait").join(leads, ["trait", "variant_id"], "left")
+         .join(nhits, "trait").join(leads, ["trait", "variant_id"], "left")
     label = F.when(hit & ((F.col("_nh") < max_labels) | F.coalesce(F.col("_lead"), F.lit(False))),
                    F.col("variant_id"))
     return j.select("trait", "variant_id", "chrom", (F.col("_off") + F.col("genpos")).alias("x"),

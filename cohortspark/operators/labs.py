@@ -61,7 +61,8 @@ def to_nanogram_per_ml(unit="unit") -> Column:
 def harmonise_labs(labs: DataFrame, analytes: list[str] | None = None,
                    target_unit: str = "ng/mL",
                    upper_limit: float = DEFAULT_UPPER_LIMIT,
-                   analyte_prefixes: list[str] | None = None) -> DataFrame:
+                   analyte_prefixes: list[str] | None = None,
+                   allowed_units: list[str] | None = None) -> DataFrame:
     """Cleaned lab rows: value in ``target_unit`` (ng/mL or mg/dL), operator
     defaulted to '=', 0 <= value < ``upper_limit``; exact repeats once.
 
@@ -77,6 +78,8 @@ def harmonise_labs(labs: DataFrame, analytes: list[str] | None = None,
         for pfx in analyte_prefixes:
             cond = cond | F.col("analyte").startswith(pfx)
         rows = rows.where(cond)
+    if allowed_units is not None:
+        rows = rows.where(F.lower(F.trim("unit")).isin([u.lower() for u in allowed_units]))
     return _harmonised(rows, target_unit, upper_limit).where(F.col("_reason").isNull()) \
         .drop("_reason")
 
@@ -93,15 +96,17 @@ def _harmonised(rows: DataFrame, target_unit: str, upper_limit: float) -> DataFr
     reason = (F.when(raw.isNull(), F.lit("no_numeric_value"))
                .when(factor.isNull(), F.lit("unit_not_convertible"))
                .when((value < 0) | (value >= upper_limit), F.lit("out_of_range")))
+    keep = [c for c in rows.columns if c == "_unit_in"]
     return rows.select(
         "measurement_id", "person_id", "analyte", value.alias("value"),
         F.lit(target_unit).alias("unit"), op.alias("operator"), "measured_at",
-        reason.alias("_reason"))
+        reason.alias("_reason"), *keep)
 
 
 def lab_drop_reasons(labs: DataFrame, analyte_prefixes: list[str],
                      target_unit: str = "ng/mL",
-                     upper_limit: float = DEFAULT_UPPER_LIMIT) -> DataFrame:
+                     upper_limit: float = DEFAULT_UPPER_LIMIT,
+                     allowed_units: list[str] | None = None) -> DataFrame:
     """Rows per analyte and reason ('kept' or why dropped), after removing
     exact repeats."""
     cond = F.lit(False)
@@ -109,6 +114,11 @@ def lab_drop_reasons(labs: DataFrame, analyte_prefixes: list[str],
         cond = cond | F.col("analyte").startswith(pfx)
     rows = labs.distinct().where(cond)
     h = _harmonised(rows, target_unit, upper_limit)
+    if allowed_units is not None:
+        ok = F.lower(F.trim("_unit_in")).isin([u.lower() for u in allowed_units])
+        h = _harmonised(rows.withColumn("_unit_in", F.col("unit")), target_unit, upper_limit)
+        h = h.withColumn("_reason", F.when(~F.coalesce(ok, F.lit(False)),
+                                           F.lit("unit_not_allowed")).otherwise(F.col("_reason")))
     return h.groupBy("analyte", F.coalesce("_reason", F.lit("kept")).alias("reason")) \
             .agg(F.count(F.lit(1)).alias("n_rows"))
 

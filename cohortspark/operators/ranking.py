@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortspark.functions.frames import attach
+
 from cohortspark.functions.normal import blom
 
 DEFAULT_BUCKETS = 32
@@ -31,8 +33,8 @@ def value_positions(df: DataFrame, by: list[str], value: str,
         F.percentile_approx(value, probs, 1000).alias("_cuts"),
         F.sum("_m").alias("_n"),
     )
-    # one row per group: small next to the rows, so it is broadcast
-    dist = dist.join(F.broadcast(cuts), by, "inner") if by else dist.crossJoin(F.broadcast(cuts))
+    # one row per group; adaptive execution broadcasts it once its size is known
+    dist = dist.join(cuts, by, "inner") if by else attach(dist, cuts)
     dist = dist.withColumn(
         "_b", F.size(F.filter("_cuts", lambda c: c < F.col(value))))
     wb = Window.partitionBy(*by, "_b").orderBy(value).rowsBetween(
@@ -85,9 +87,10 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str,
     targets = targets.select(
         *by, "_n", "_q", F.floor("_pos").alias("_k1"), F.ceil("_pos").alias("_k2"),
         (F.col("_pos") - F.floor("_pos")).alias("_frac"))
-    # targets: groups x probs rows, bounded by the number of groups
+    # targets: groups x probs rows; the join is an equi-join on the group
+    # keys plus a range test, broadcast by adaptive execution when small
     hit = pos.alias("v").join(
-        F.broadcast(targets.alias("t")),
+        targets.alias("t"),
         [F.col(f"v.{b}").eqNullSafe(F.col(f"t.{b}")) for b in by]
         + [((F.col("t._k1") >= F.col("v._lo")) & (F.col("t._k1") <= F.col("v._hi")))
            | ((F.col("t._k2") >= F.col("v._lo")) & (F.col("t._k2") <= F.col("v._hi")))],

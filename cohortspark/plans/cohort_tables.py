@@ -43,7 +43,7 @@ def assay_long(spark: SparkSession, data_dir: str, instance: int = 0) -> DataFra
     measured values (a grouped count broadcast back, not a window)."""
     rows = protein_rows(spark, data_dir, instance)
     counts = rows.groupBy("field_name").agg(F.count(F.lit(1)).alias("n_measured"))
-    return rows.join(F.broadcast(counts), "field_name").select(
+    return rows.join(counts, "field_name").select(
         F.lit(instance).cast("int").alias("instance"), "eid", "field_name", "value",
         "n_measured")
 
@@ -151,7 +151,7 @@ def standardise_levels(spark: SparkSession, data_dir: str, log1p: bool = False)
     x = F.when(F.col("value") > -1, F.log1p("value")) if log1p else F.col("value")
     rows = rows.select("eid", "field_name", x.alias("x"))
     m = S.moments(rows, ["field_name"], "x")
-    j = rows.join(F.broadcast(m), "field_name")
+    j = rows.join(m, "field_name")
     z = F.when((F.col("n") >= 2) & (F.col("sd") > 0), (F.col("x") - F.col("mean")) / F.col("sd"))
     return j.select("eid", "field_name", z.alias("z"))
 
@@ -171,7 +171,7 @@ def trim_outliers(spark: SparkSession, data_dir: str, n_sd: float = 3.0) -> Data
         "analyte", (F.col("mean") + n_sd * F.col("sd")).alias("threshold"))
     cases = hcm_people(_t(spark, data_dir, "diagnoses")).select(
         F.col("eid").alias("person_id"), F.lit(True).alias("_case"))
-    j = latest.join(F.broadcast(m), "analyte").join(cases, "person_id", "left")
+    j = latest.join(m, "analyte").join(cases, "person_id", "left")
     keep = F.coalesce(F.col("value") <= F.col("threshold"), F.lit(True))
     case = F.coalesce(F.col("_case"), F.lit(False))
     return j.groupBy("analyte").agg(
