@@ -78,7 +78,10 @@ def roc_pr(df: DataFrame, score: str, label: str) -> DataFrame:
     prec0 = F.when(tp0 + fp0 > 0, tp0 / (tp0 + fp0)).otherwise(F.lit(1.0))
     a = r.agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
     r = attach(r, a)
-    rec, rec0 = tp / F.col("_P"), tp0 / F.col("_P")
+    # recall is undefined (and the areas null) when the set has no cases
+    has_pos = F.col("_P") > 0
+    rec = F.when(has_pos, tp / F.col("_P"))
+    rec0 = F.when(has_pos, tp0 / F.col("_P"))
     ap = r.agg(F.sum((rec - rec0) * prec).alias("ap_step"),
                F.sum((rec - rec0) * (prec + prec0) / 2).alias("ap_trapezoid"))
     au = auc(df, [], score, label).select(
@@ -185,7 +188,8 @@ def balance(df: DataFrame, covariates: list[str], treat: str) -> DataFrame:
                                              F.count_if(~t).cast("double").alias("c0"))
     r = running_totals(per, ["covariate"], "x", ["c1", "c0"])
     r = r.join(m.select("covariate", "_n1", "_n0"), "covariate")
-    gap = F.abs(F.col("cum_c1") / F.col("_n1") - F.col("cum_c0") / F.col("_n0"))
+    gap = F.abs(F.try_divide(F.col("cum_c1"), F.col("_n1"))
+                - F.try_divide(F.col("cum_c0"), F.col("_n0")))
     e = r.groupBy("covariate").agg(F.avg(gap).alias("ecdf_mean"), F.max(gap).alias("ecdf_max"))
     out = m.join(e, "covariate")
     return out.select("covariate", "mean_case", "mean_control",
