@@ -28,9 +28,15 @@ def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def trim_space(x) -> Column:
+    """Text without leading and trailing white space of any kind, including
+    the non-breaking space that copied answers often carry."""
+    return F.regexp_replace(_c(x), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+
+
 def normalise_code(code) -> Column:
     """ICD-10 code trimmed, upper-cased and without dots ('i42.1 ' -> 'I421')."""
-    return F.upper(F.regexp_replace(F.trim(_c(code)), r"\.", ""))
+    return F.upper(F.regexp_replace(trim_space(code), r"\.", ""))
 
 
 def starts_with_any(col, prefixes) -> Column:

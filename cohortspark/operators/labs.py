@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from cohortspark.functions.clinical import trim_space
 
 # Lab analytes studied as cardiac markers.
 NTPROBNP = "Natriuretic peptide.B prohormone N-Terminal [Mass/volume] in Serum or Plasma"
@@ -213,7 +214,7 @@ def smoking_status(survey: DataFrame) -> DataFrame:
 def consensus_answers(survey: DataFrame) -> DataFrame:
     """One agreed (trimmed, lower-cased) answer per person and question, or
     null when the non-null answers disagree."""
-    norm = F.lower(F.trim(F.col("answer")))
+    norm = F.lower(trim_space("answer"))
     norm = F.when(norm != "", norm)
     g = survey.select("person_id", "question", norm.alias("a")).groupBy(
         "person_id", "question").agg(

@@ -94,6 +94,23 @@ def nearest_observation(spark: SparkSession, data_dir: str, window_days: float =
     return L.nearest_observation(index, _t(spark, data_dir, "lab_results"), window_days)
 
 
+# Reference SQL of the first-diagnosis table over a ``diagnoses`` view.
+FIRST_DIAGNOSIS_SQL = """
+WITH d AS (
+  SELECT DISTINCT eid, replace(upper(trim(code)), '.', '') AS code, diag_date, source, recorded_at
+  FROM diagnoses
+  WHERE diag_date IS NOT NULL AND diag_date >= DATE '1901-01-01'
+), f AS (
+  SELECT eid, code, min(diag_date) AS first_date, count(*) AS n_records
+  FROM d GROUP BY eid, code
+)
+SELECT f.eid, f.code, f.first_date, f.n_records,
+       list_sort(list_distinct(list(d.source))) AS sources
+FROM f JOIN d ON f.eid = d.eid AND f.code = d.code AND d.diag_date = f.first_date
+GROUP BY f.eid, f.code, f.first_date, f.n_records
+"""
+
+
 def first_diagnosis_table(diagnoses: DataFrame) -> DataFrame:
     """Earliest valid date per person and normalised code, the number of
     distinct records and the sources at the first date."""
@@ -252,6 +269,18 @@ def cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(F.when(F.col("withdrawn").isNull(), F.col("eid"))).alias("n_orphans"))
 
 
+# Reference SQL of the answer shares over a ``survey_answers`` view.
+CATEGORY_SHARES_SQL = """
+WITH c AS (
+  SELECT question, answer, count(*) AS n FROM survey_answers GROUP BY question, answer
+)
+SELECT question, answer, n, n / sum(n) OVER (PARTITION BY question) AS share,
+       CAST(row_number() OVER (PARTITION BY question
+                               ORDER BY n DESC, answer ASC NULLS LAST) AS INTEGER) AS rank
+FROM c
+"""
+
+
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, shares and ranks of raw survey answers per question."""
     s = S.category_shares(_t(spark, data_dir, "survey_answers"), ["question"], "answer")
@@ -325,6 +354,18 @@ def dichotomise(spark: SparkSession, data_dir: str, protein: str = "ntprobnp",
                        .otherwise(F.lit(f"< {ts}")).alias("label"))
 
 
+# Reference SQL of the agreed answers over a ``survey_answers`` view.
+CONSENSUS_ANSWERS_SQL = """
+WITH a AS (
+  SELECT person_id, question, nullif(lower(trim(answer)), '') AS a FROM survey_answers
+)
+SELECT person_id, question,
+       CASE WHEN count(DISTINCT a) = 1 THEN min(a) END AS answer,
+       count(DISTINCT a) AS n_distinct
+FROM a GROUP BY person_id, question
+"""
+
+
 def consensus_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One agreed answer per person and question, null on disagreement."""
     return L.consensus_answers(_t(spark, data_dir, "survey_answers"))

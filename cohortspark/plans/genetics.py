@@ -53,6 +53,14 @@ def gwas_loci_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
                     "lead_log10p", "n_hits")
 
 
+# Reference SQL of the marker export over a ``variant_stats`` view.
+EXPORT_MARKERS_SQL = """
+SELECT DISTINCT trait, 'chr' || CAST(chrom AS VARCHAR) || ':' || CAST(genpos AS VARCHAR) AS marker,
+       power(10.0, -log10p) AS p_value
+FROM variant_stats WHERE log10p IS NOT NULL
+"""
+
+
 def export_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """MarkerName / p-value export with ids shortened to chrN:pos."""
     v = _vs(spark, data_dir).where(F.col("log10p").isNotNull())
@@ -93,6 +101,14 @@ def export_region_z(spark: SparkSession, data_dir: str, out_dir: str | None = No
                     "allele2", "maf", "beta", "se")
 
 
+# Reference SQL of the suggestive and genome-wide hits over ``variant_stats``.
+SIGNIFICANT_VARIANTS_SQL = """
+SELECT DISTINCT trait, variant_id, chrom, genpos, log10p,
+       log10p >= -log10(5e-8) AS genome_wide
+FROM variant_stats WHERE log10p IS NOT NULL AND log10p >= 5
+"""
+
+
 def significant_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggestive variants (-log10 p >= 5) with a genome-wide flag."""
     v = _vs(spark, data_dir).where(F.col("log10p") >= G.SUGGESTIVE_LOG10P)
@@ -100,6 +116,13 @@ def significant_variants(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("log10p") >= G.GENOME_WIDE_LOG10P).alias("genome_wide")).distinct()
 
 
+# Reference SQL of the inflation factor per trait over ``variant_stats``.
+GENOMIC_INFLATION_SQL = """
+SELECT trait, count(*) AS n, round(median(chisq) / 0.4549364, 3) AS lambda
+FROM variant_stats WHERE chisq IS NOT NULL GROUP BY trait
+"""
+
+
 def genomic_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median chi-square over its expected value per trait."""
     q = exact_quantiles(_vs(spark, data_dir).distinct(), ["trait"], "chisq", {"med": 0.5})
@@ -118,6 +141,17 @@ def manhattan_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.manhattan(vs, G.loci(vs))
 
 
+# Reference SQL of the smallest-error rows per trait and variant.
+BEST_PER_VARIANT_SQL = """
+WITH v AS (
+  SELECT DISTINCT trait, variant_id, beta, se, log10p FROM variant_stats WHERE se IS NOT NULL
+)
+SELECT v.trait, v.variant_id, v.beta, v.se, v.log10p
+FROM v JOIN (SELECT trait, variant_id, min(se) AS se FROM v GROUP BY trait, variant_id) m
+  ON v.trait = m.trait AND v.variant_id = m.variant_id AND v.se = m.se
+"""
+
+
 def best_per_variant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with the smallest SE per trait and variant (ties kept)."""
     v = _vs(spark, data_dir).where(F.col("se").isNotNull()).select(
@@ -145,6 +179,20 @@ def variants_in_regions(spark: SparkSession, data_dir: str, flank: int = G.LOCUS
 VARIANT_ID = r"^([^:]*):([^_]*)_([^_]*)_([^_]*)$"
 
 
+# Reference SQL of the parsed variant ids over ``variant_stats``.
+SPLIT_VARIANT_ID_SQL = """
+WITH v AS (SELECT DISTINCT variant_id FROM variant_stats)
+SELECT variant_id,
+  TRY_CAST(nullif(regexp_extract(variant_id, '^([^:]*):([^_]*)_([^_]*)_([^_]*)$', 1), '')
+           AS INTEGER) AS chromosome,
+  TRY_CAST(nullif(regexp_extract(variant_id, '^([^:]*):([^_]*)_([^_]*)_([^_]*)$', 2), '')
+           AS BIGINT) AS position,
+  nullif(regexp_extract(variant_id, '^([^:]*):([^_]*)_([^_]*)_([^_]*)$', 3), '') AS allele_a,
+  nullif(regexp_extract(variant_id, '^([^:]*):([^_]*)_([^_]*)_([^_]*)$', 4), '') AS allele_b
+FROM v
+"""
+
+
 def split_variant_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chromosome, position and alleles parsed from CHR:POS_A_B ids."""
     ids = _vs(spark, data_dir).select("variant_id").distinct()
