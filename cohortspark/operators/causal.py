@@ -272,3 +272,44 @@ def weighted_mode(h: DataFrame, draws: int = 1000) -> DataFrame:
     SE (median absolute deviation of the draws)."""
     return h.select(*PAIR, "bx", "sx", "by", "sy").groupBy(*PAIR) \
         .applyInPandas(_robust("mode", draws), ROBUST_SCHEMA)
+
+
+# Residual variance of the logistic liability scale (pi^2 / 3).
+LOGIT_RESIDUAL_VARIANCE = math.pi ** 2 / 3
+
+
+def liability_correlation(rows: DataFrame, lor: str, af: str, ncase: float, ncontrol: float,
+                          prevalence: float, eps: float = 1e-15, tol: float = 1e-12) -> DataFrame:
+    """Variant-trait correlation on the liability scale of a binary trait.
+
+    The allele frequency ``af`` is the sample frequency of a study with
+    ``ncase`` cases and ``ncontrol`` controls.  Solving the 2x2 table of
+    allele by status that has that frequency, case share and odds ratio
+    exp(lor) (a quadratic in the case-allele cell; the root with all cells
+    non-negative is kept) gives the allele frequency in cases and in
+    controls; mixing them by ``prevalence`` gives the population frequency
+    p.  Then v = lor^2 p (1 - p) and r = sign(lor) sqrt(v / (v + pi^2/3)).
+    Adds ``case_af``, ``control_af``, ``population_af`` and ``r``; null
+    where lor or af is null or no root is valid."""
+    prop = ncase / (ncase + ncontrol)
+    o = F.exp(F.col(lor))
+    f = F.col(af)
+    a = o - 1
+    b = (f + prop) * (1 - o) - 1
+    c = o * f * prop
+    d = b * b - 4 * a * c
+    sd = F.sqrt(F.greatest(d, F.lit(0.0)))
+    lin = -c / b
+    z1 = F.when(F.abs(a) < eps, lin).otherwise((-b - sd) / (2 * a))
+    z2 = F.when(F.abs(a) < eps, lin).otherwise((-b + sd) / (2 * a))
+
+    def valid(z):
+        return (z >= -tol) & (prop - z >= -tol) & (f - z >= -tol) & (1 + z - f - prop >= -tol)
+    z = F.when(valid(z1), z1).when(valid(z2), z2)
+    case_af = z / prop
+    control_af = (f - z) / (1 - prop)
+    pop = control_af * (1 - prevalence) + case_af * prevalence
+    vg = F.col(lor) * F.col(lor) * pop * (1 - pop)
+    r = F.signum(F.col(lor)) * F.sqrt(vg / (vg + LOGIT_RESIDUAL_VARIANCE))
+    return rows.withColumn("case_af", case_af).withColumn("control_af", control_af) \
+        .withColumn("population_af", pop).withColumn("r", r)

@@ -436,3 +436,24 @@ def mr_multivariable(spark: SparkSession, data_dir: str, outcome: str = "hcm") -
                  F.col(f"{c}_se").alias("se"), F.col(f"{c}_p").alias("p"))
         for e, c in cols.items()])).alias("_e"))
     return rows.select("outcome", "_e.exposure", "n_snp", "_e.b", "_e.se", "_e.p")
+
+
+# Case and control counts of the binary HCM association study, and the
+# population prevalence of HCM (1 in 543).
+HCM_CASES = 4142
+HCM_CONTROLS = 30772
+HCM_PREVALENCE = 1 / 543
+
+
+def liability_correlation(spark: SparkSession, data_dir: str, trait: str = "hcm",
+                          ncase: float = HCM_CASES, ncontrol: float = HCM_CONTROLS,
+                          prevalence: float = HCM_PREVALENCE) -> DataFrame:
+    """Liability-scale variant-trait correlation of the binary trait from
+    its log odds and effect-allele frequency (for Mendelian randomisation
+    steps that need r rather than beta).  One row per distinct trait and
+    variant with a non-null log odds; a projection, no shuffle beyond the
+    de-duplication."""
+    v = _vs(spark, data_dir).where((F.col("trait") == trait) & F.col("beta").isNotNull()) \
+        .select("trait", "variant_id", F.col("beta").alias("lor"), F.col("a1freq").alias("af"),
+                "n").dropDuplicates(["trait", "variant_id"])
+    return M.liability_correlation(v, "lor", "af", ncase, ncontrol, prevalence)
