@@ -10,6 +10,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+import cohortspark
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -21,6 +23,9 @@ def data_dir(name: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the package from the repository root
+    root = os.path.dirname(os.path.dirname(os.path.abspath(cohortspark.__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join([root, os.environ.get("PYTHONPATH", "")])
     ckpt = tempfile.mkdtemp(prefix="cohortspark-ckpt-")
     s = (SparkSession.builder.master("local[*]")
          .appName("cohortspark-tests")
