@@ -22,9 +22,25 @@ def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
+def utc_instant(col: str):
+    """A zone-less timestamp read as UTC wall-clock time, as an instant
+    (TIMESTAMP), whatever the session time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(col)))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table of the data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one Parquet table of the data folder.
+
+    The tables record times in UTC without a zone, which Spark reads as
+    TIMESTAMP_NTZ; those columns become UTC instants (TIMESTAMP).  The
+    conversion is a projection over the scan, so column pruning still
+    reaches the Parquet reader."""
+    df = spark.read.parquet(table_path(data_dir, name))
+    ntz = {f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampNTZType)}
+    if not ntz:
+        return df
+    return df.select(*[utc_instant(c).alias(c) if c in ntz else F.col(c) for c in df.columns])
 
 
 def assay_schema(spark: SparkSession, path: str) -> T.StructType:
