@@ -38,6 +38,21 @@ def labelled_protein_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return protein_rows(spark, data_dir).join(labelled_people(spark, data_dir), "eid")
 
 
+# Reference SQL of the long assay rows of instance 0 over a ``protein_levels`` view.
+ASSAY_LONG_SQL = """
+WITH u AS (
+  UNPIVOT (SELECT DISTINCT * FROM protein_levels) ON COLUMNS('^olink_instance_0_')
+  INTO NAME col VALUE value
+), v AS (
+  SELECT eid, lower(trim(substr(col, length('olink_instance_0_') + 1))) AS field_name, value
+  FROM u WHERE value IS NOT NULL AND NOT isnan(value)
+)
+SELECT CAST(0 AS INTEGER) AS instance, eid, field_name, value,
+       count(*) OVER (PARTITION BY field_name) AS n_measured
+FROM v
+"""
+
+
 def assay_long(spark: SparkSession, data_dir: str, instance: int = 0) -> DataFrame:
     """One visit's protein values as long rows with the per-protein count of
     measured values (a grouped count broadcast back, not a window)."""
@@ -48,6 +63,22 @@ def assay_long(spark: SparkSession, data_dir: str, instance: int = 0) -> DataFra
         "n_measured")
 
 
+# Reference SQL of the protein annotation per field name over ``protein_panels``.
+FEATURE_DICTIONARY_SQL = """
+WITH r AS (
+  SELECT DISTINCT lower(trim(field_name)) AS field_name, trim(panel) AS panel, trim(target) AS target,
+         trim(gene) AS gene, trim(uniprot) AS uniprot
+  FROM protein_panels
+)
+SELECT field_name,
+       first(target ORDER BY panel, target) AS target,
+       first(gene ORDER BY panel, gene) AS gene,
+       first(uniprot ORDER BY panel, uniprot) AS uniprot,
+       list_sort(list_distinct(list(panel))) AS panels
+FROM r GROUP BY field_name
+"""
+
+
 def feature_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One annotation row per lower-cased, trimmed field name; the panels it
     appears in, and labels from its alphabetically first panel."""
@@ -150,6 +181,28 @@ def diagnosis_status(spark: SparkSession, data_dir: str,
         F.col("first_date").isNotNull().alias("ever"))
 
 
+# Reference SQL of the case-control designs over ``participants`` and ``diagnoses``.
+CASE_CONTROL_GROUPS_SQL = """
+WITH d AS (SELECT DISTINCT eid, replace(upper(trim(code)), '.', '') AS code FROM diagnoses),
+f AS (
+  SELECT eid, bool_or(starts_with(code, 'I421') OR starts_with(code, 'I422')) AS disease,
+         bool_or(starts_with(code, 'I50')) AS comorbid
+  FROM d GROUP BY eid
+), p AS (
+  SELECT p.eid, coalesce(f.disease, false) AS disease, coalesce(f.comorbid, false) AS comorbid
+  FROM participants p LEFT JOIN f ON p.eid = f.eid WHERE NOT p.withdrawn
+), g AS (
+  SELECT design, eid, disease, comorbid,
+         CASE design WHEN 'all' THEN disease
+                     WHEN 'disease_only' THEN disease AND NOT comorbid
+                     WHEN 'both' THEN disease AND comorbid
+                     ELSE comorbid AND NOT disease END AS is_case
+  FROM p, (VALUES ('all'), ('disease_only'), ('both'), ('comorbid_only')) t(design)
+)
+SELECT design, eid, is_case FROM g WHERE is_case OR (NOT disease AND NOT comorbid)
+"""
+
+
 def case_control_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases and controls under the four HCM / heart-failure designs."""
     return K.case_control_designs(_t(spark, data_dir, "participants"),
@@ -243,6 +296,32 @@ def median_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.select("field_name", "grp", "n", "q1", "median", "q3")
 
 
+# Reference SQL of the cohort flow counts per source table.
+COHORT_COUNTS_SQL = """
+WITH d AS (SELECT eid, replace(upper(trim(code)), '.', '') AS code FROM diagnoses),
+f AS (
+  SELECT eid, bool_or(starts_with(code, 'I421') OR starts_with(code, 'I422')) AS disease,
+         bool_or(starts_with(code, 'I42') OR starts_with(code, 'I50')) AS excluded
+  FROM d GROUP BY eid
+), src AS (
+  SELECT 'participants' AS source, eid AS id FROM participants
+  UNION ALL SELECT 'protein_levels', eid
+    FROM (UNPIVOT protein_levels ON COLUMNS('^olink_instance_0_') INTO NAME c VALUE v)
+    WHERE NOT isnan(v)
+  UNION ALL SELECT 'lab_results', person_id FROM lab_results
+  UNION ALL SELECT 'survey_answers', person_id FROM survey_answers
+)
+SELECT s.source,
+       count(DISTINCT CASE WHEN NOT p.withdrawn THEN s.id END) AS n_people,
+       count(DISTINCT CASE WHEN NOT p.withdrawn AND coalesce(f.disease, false) THEN s.id END) AS n_cases,
+       count(DISTINCT CASE WHEN NOT p.withdrawn AND NOT coalesce(f.excluded, false) THEN s.id END)
+         AS n_controls,
+       count(DISTINCT CASE WHEN p.eid IS NULL THEN s.id END) AS n_orphans
+FROM src s LEFT JOIN participants p ON s.id = p.eid LEFT JOIN f ON s.id = f.eid
+GROUP BY s.source
+"""
+
+
 def cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """People, cases, controls and orphan ids per source table."""
     sources = {
@@ -287,6 +366,28 @@ def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select("question", "answer", "n", "share", F.col("rank").cast("int"))
 
 
+# Reference SQL of the 30-bin lab value histograms over ``lab_results``.
+VALUE_HISTOGRAM_SQL = """
+WITH v AS (SELECT analyte, value_as_number AS x FROM lab_results),
+s AS (SELECT analyte, min(x) AS lo, max(x) AS hi FROM v WHERE x IS NOT NULL GROUP BY analyte),
+b AS (
+  SELECT s.analyte, CAST(r.i AS INTEGER) AS bin, lo + r.i * (hi - lo) / 30 AS lower,
+         lo + (r.i + 1) * (hi - lo) / 30 AS upper
+  FROM s, range(30) r(i)
+), c AS (
+  SELECT v.analyte,
+         CASE WHEN s.hi = s.lo THEN 0
+              ELSE CAST(least(29, floor((x - s.lo) / ((s.hi - s.lo) / 30))) AS INTEGER) END AS bin,
+         count(*) AS n
+  FROM v JOIN s ON v.analyte = s.analyte WHERE x IS NOT NULL GROUP BY 1, 2
+)
+SELECT b.analyte, b.bin, b.lower, b.upper, coalesce(c.n, 0) AS n
+FROM b LEFT JOIN c ON b.analyte = c.analyte AND b.bin = c.bin
+UNION ALL
+SELECT analyte, CAST(-1 AS INTEGER), NULL, NULL, count(*) FILTER (WHERE x IS NULL) FROM v GROUP BY analyte
+"""
+
+
 def value_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """30-bin histogram of raw numeric lab values per analyte, with nulls."""
     h = S.histogram(_t(spark, data_dir, "lab_results"), ["analyte"], "value_as_number", bins)

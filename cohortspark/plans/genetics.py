@@ -69,6 +69,14 @@ def export_markers(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.pow(F.lit(10.0), -F.col("log10p")).alias("p_value")).distinct()
 
 
+# Reference SQL of the eleven-column export over ``variant_stats``.
+EXPORT_LDSC_SQL = """
+SELECT DISTINCT trait, variant_id AS snp, allele1 AS a1, allele0 AS a2, beta / se AS z,
+       power(10.0, -log10p) AS p, a1freq AS frq, info, n, beta, se, chrom AS chr, genpos AS bp
+FROM variant_stats WHERE beta IS NOT NULL AND se IS NOT NULL
+"""
+
+
 def export_ldsc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eleven-column export for heritability tools; allele1 is the effect allele."""
     v = M.tested(_vs(spark, data_dir))
@@ -129,6 +137,18 @@ def genomic_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.select("trait", "n", F.round(F.col("med") / G.CHISQ1_MEDIAN, 3).alias("lambda"))
 
 
+# Reference SQL of the Q-Q plot points per trait over ``variant_stats``.
+QQ_POINTS_SQL = """
+WITH r AS (
+  SELECT trait, log10p,
+         row_number() OVER (PARTITION BY trait ORDER BY log10p DESC) AS i,
+         count(*) OVER (PARTITION BY trait) AS n
+  FROM variant_stats WHERE log10p IS NOT NULL
+)
+SELECT trait, i, log10p AS observed, -log10(CAST(i AS DOUBLE) / (n + 1)) AS expected FROM r
+"""
+
+
 def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed against expected -log10 p per trait."""
     return G.qq(_vs(spark, data_dir).distinct(), ["trait"]).select(
@@ -206,6 +226,24 @@ def split_variant_id(spark: SparkSession, data_dir: str) -> DataFrame:
                       part(3).alias("allele_a"), part(4).alias("allele_b"))
 
 
+# Reference SQL of the spelled-out indel ids over ``variant_stats``.
+RESOLVE_INDELS_SQL = """
+WITH v AS (SELECT DISTINCT variant_id, allele0, allele1 FROM variant_stats),
+w AS (
+  SELECT variant_id, length(allele0) <> length(allele1) AS indel,
+         CASE WHEN length(allele0) < length(allele1) THEN allele0 ELSE allele1 END AS shorter,
+         CASE WHEN length(allele0) < length(allele1) THEN allele1 ELSE allele0 END AS longer
+  FROM v
+)
+SELECT variant_id,
+       CASE WHEN indel AND (ends_with(variant_id, '_I_D') OR ends_with(variant_id, '_D_I'))
+            THEN split_part(variant_id, '_', 1) || '_' || shorter || '_' || longer
+            ELSE variant_id END AS resolved_id,
+       indel
+FROM w
+"""
+
+
 def resolve_indels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variant ids with I/D allele codes spelled out as shorter_longer."""
     v = _vs(spark, data_dir).select("variant_id", "allele0", "allele1").distinct() \
