@@ -92,6 +92,40 @@ def feature_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.select("field_name", "_first.target", "_first.gene", "_first.uniprot", "panels")
 
 
+# Reference SQL of the derived baseline covariates over ``participants``.
+DERIVED_COVARIATES_SQL = """
+WITH p AS (
+  SELECT *, coalesce(contains(bp_medication, 'Blood pressure medication'), false) AS bp_med,
+         creatinine_umol * 0.011312 AS c
+  FROM participants
+)
+SELECT eid,
+  CASE WHEN weight_kg IS NULL OR height_cm IS NULL OR height_cm = 0 THEN NULL
+       ELSE weight_kg / power(height_cm / 100, 2) END AS bmi,
+  CASE WHEN dia_auto_0 IS NOT NULL OR dia_auto_1 IS NOT NULL
+       THEN (coalesce(dia_auto_0, 0) + coalesce(dia_auto_1, 0))
+            / (CAST(dia_auto_0 IS NOT NULL AS INTEGER) + CAST(dia_auto_1 IS NOT NULL AS INTEGER))
+       WHEN dia_manual_0 IS NOT NULL OR dia_manual_1 IS NOT NULL
+       THEN (coalesce(dia_manual_0, 0) + coalesce(dia_manual_1, 0))
+            / (CAST(dia_manual_0 IS NOT NULL AS INTEGER) + CAST(dia_manual_1 IS NOT NULL AS INTEGER))
+  END + CASE WHEN bp_med THEN 10 ELSE 0 END AS dbp,
+  CASE WHEN sys_auto_0 IS NOT NULL OR sys_auto_1 IS NOT NULL
+       THEN (coalesce(sys_auto_0, 0) + coalesce(sys_auto_1, 0))
+            / (CAST(sys_auto_0 IS NOT NULL AS INTEGER) + CAST(sys_auto_1 IS NOT NULL AS INTEGER))
+       WHEN sys_manual_0 IS NOT NULL OR sys_manual_1 IS NOT NULL
+       THEN (coalesce(sys_manual_0, 0) + coalesce(sys_manual_1, 0))
+            / (CAST(sys_manual_0 IS NOT NULL AS INTEGER) + CAST(sys_manual_1 IS NOT NULL AS INTEGER))
+  END + CASE WHEN bp_med THEN 15 ELSE 0 END AS sbp,
+  sbp - dbp AS pulse_pressure,
+  CASE WHEN c IS NULL OR c = 0 OR sex IS NULL THEN NULL
+       WHEN sex = 'Female' THEN 142 * power(least(c / 0.7, 1), -0.241) * power(greatest(c / 0.7, 1), -1.2)
+                                * power(0.9938, age_at_visit) * 1.012
+       ELSE 142 * power(least(c / 0.9, 1), -0.302) * power(greatest(c / 0.9, 1), -1.2)
+                * power(0.9938, age_at_visit) END AS egfr
+FROM p
+"""
+
+
 def derived_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
     """BMI, blood pressures with medication offsets, pulse pressure and eGFR."""
     return K.derived_covariates(_t(spark, data_dir, "participants"))
@@ -117,6 +151,29 @@ def latest_measurement(spark: SparkSession, data_dir: str, analyte: str = L.NTPR
     return L.latest_values(h).select("person_id", "measured_at", "value", "n_at_latest")
 
 
+# Reference SQL of the lab value nearest the visit within 365 days.
+NEAREST_OBSERVATION_SQL = """
+WITH l AS (
+  SELECT DISTINCT person_id, analyte, value_as_number AS value, measured_at
+  FROM lab_results WHERE value_as_number IS NOT NULL
+), c AS (
+  SELECT p.eid, l.analyte, l.value, l.measured_at,
+         epoch(l.measured_at) - epoch(CAST(p.visit_date AS TIMESTAMP)) AS gap_s
+  FROM participants p JOIN l ON l.person_id = p.eid
+  WHERE abs(epoch(l.measured_at) - epoch(CAST(p.visit_date AS TIMESTAMP))) <= 365 * 86400
+), r AS (
+  SELECT *, min(abs(gap_s)) OVER (PARTITION BY eid, analyte) AS best FROM c
+), t AS (
+  SELECT eid, analyte, min(measured_at) AS mt FROM r WHERE abs(gap_s) = best GROUP BY eid, analyte
+), x AS (
+  SELECT r.eid, r.analyte, r.measured_at, r.gap_s, count(DISTINCT r.value) AS nv, min(r.value) AS value
+  FROM r JOIN t ON r.eid = t.eid AND r.analyte = t.analyte AND r.measured_at = t.mt
+  GROUP BY r.eid, r.analyte, r.measured_at, r.gap_s
+)
+SELECT eid, analyte, value, measured_at, gap_s / 86400.0 AS gap_days FROM x WHERE nv = 1
+"""
+
+
 def nearest_observation(spark: SparkSession, data_dir: str, window_days: float = 365.0
                         ) -> DataFrame:
     """Raw lab value per participant and analyte nearest to the visit."""
@@ -161,6 +218,29 @@ def first_diagnosis(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return storage.write_table(t, storage.job_dir(spark, "first_diagnosis", out_dir))
 
 
+# Reference SQL of the HCM status by the visit, within five years and ever.
+DIAGNOSIS_STATUS_SQL = """
+WITH m AS (
+  SELECT eid, diag_date, source FROM diagnoses
+  WHERE starts_with(replace(upper(trim(code)), '.', ''), 'I421')
+     OR starts_with(replace(upper(trim(code)), '.', ''), 'I422')
+), f AS (
+  SELECT eid,
+         min(diag_date) FILTER (WHERE diag_date IS NOT NULL AND diag_date >= DATE '1901-01-01')
+           AS first_date,
+         bool_or(source = 'death_register') AS death_coded
+  FROM m GROUP BY eid
+)
+SELECT p.eid, f.first_date,
+  coalesce(f.first_date <= p.visit_date, false) AS prevalent,
+  coalesce(date_diff('day', p.visit_date, f.first_date) <= 5 * 365.25, false)
+    OR (coalesce(f.death_coded, false)
+        AND coalesce(date_diff('day', p.visit_date, p.death_date) <= 5 * 365.25, false)) AS within_lag,
+  f.first_date IS NOT NULL AS ever
+FROM participants p LEFT JOIN f ON p.eid = f.eid
+"""
+
+
 def diagnosis_status(spark: SparkSession, data_dir: str,
                      prefixes: tuple[str, ...] = C.HCM_PREFIXES, lag_years: float = 5.0
                      ) -> DataFrame:
@@ -215,6 +295,20 @@ def rank_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     return z.select("eid", "field_name", "z")
 
 
+# Reference SQL of the z-scores of instance-0 protein values.
+STANDARDISE_LEVELS_SQL = """
+WITH u AS (UNPIVOT protein_levels ON COLUMNS('^olink_instance_0_') INTO NAME col VALUE x),
+v AS (
+  SELECT eid, lower(trim(substr(col, length('olink_instance_0_') + 1))) AS field_name, x
+  FROM u WHERE NOT isnan(x)
+), s AS (
+  SELECT field_name, avg(x) AS m, stddev_samp(x) AS sd, count(*) AS n FROM v GROUP BY field_name
+)
+SELECT v.eid, v.field_name, CASE WHEN s.n >= 2 AND s.sd > 0 THEN (v.x - s.m) / s.sd END AS z
+FROM v JOIN s ON v.field_name = s.field_name
+"""
+
+
 def standardise_levels(spark: SparkSession, data_dir: str, log1p: bool = False) -> DataFrame:
     """z-scores of each protein's instance-0 values (sample SD)."""
     rows = protein_rows(spark, data_dir)
