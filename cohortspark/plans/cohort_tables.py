@@ -344,6 +344,26 @@ def trim_outliers(spark: SparkSession, data_dir: str, n_sd: float = 3.0) -> Data
         F.count_if(keep & case).alias("cases_kept"), F.count_if(~keep & case).alias("cases_dropped"))
 
 
+# Reference SQL of the per-column assay QC over ``protein_levels``.
+FEATURE_QC_SQL = """
+WITH u AS (
+  UNPIVOT (SELECT eid, coalesce(COLUMNS('^olink_instance_'), CAST('NaN' AS DOUBLE))
+           FROM protein_levels)
+  ON COLUMNS('^olink_instance_') INTO NAME col VALUE x
+), v AS (
+  SELECT CAST(regexp_extract(col, '^olink_instance_([0-9]+)_', 1) AS INTEGER) AS instance,
+         regexp_extract(col, '^olink_instance_[0-9]+_(.*)$', 1) AS field_name,
+         CASE WHEN isnan(x) THEN NULL ELSE x END AS x
+  FROM u
+)
+SELECT instance, field_name, count(x) AS n, count(DISTINCT x) AS n_distinct, avg(x) AS mean,
+       CASE WHEN count(x) >= 2 THEN stddev_samp(x) END AS sd,
+       CASE WHEN avg(x) IS NULL THEN NULL
+            ELSE abs(avg(x)) >= 0.5 OR coalesce(stddev_samp(x) >= 2, false) END AS flagged
+FROM v GROUP BY instance, field_name
+"""
+
+
 def feature_qc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, SD, counts and an off-scale flag per protein and visit; every
     assay column appears, with n 0 when it holds no value."""
