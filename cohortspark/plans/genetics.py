@@ -31,6 +31,16 @@ def _ld(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "ld_pairs")
 
 
+# Reference SQL of the collated summary statistics over ``variant_stats``.
+GWAS_COLLATE_SQL = """
+SELECT DISTINCT lower(trim(trait)) AS trait, chrom AS chromosome, genpos AS position,
+       CAST(chrom AS VARCHAR) || ':' || CAST(genpos AS VARCHAR) || '_' || allele0 || '_' || allele1 AS snid,
+       allele0 AS allele_a, allele1 AS allele_b, a1freq AS eaf, least(a1freq, 1 - a1freq) AS maf,
+       info, n, beta, se, power(10.0, -log10p) AS pval, log10p AS neglog10_p
+FROM variant_stats WHERE beta IS NOT NULL AND se IS NOT NULL AND log10p IS NOT NULL
+"""
+
+
 def gwas_collate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Standard summary statistics written partitioned by trait and chromosome."""
     vs = _vs(spark, data_dir)
@@ -259,6 +269,26 @@ def resolve_indels(spark: SparkSession, data_dir: str) -> DataFrame:
     return v.select("variant_id", resolved.alias("resolved_id"), indel.alias("indel"))
 
 
+# Reference SQL of the allele-aligned trait pairs over ``variant_stats``.
+HARMONISE_ALLELES_SQL = """
+WITH v AS (
+  SELECT DISTINCT trait, variant_id, chrom, genpos, upper(allele0) AS a0, upper(allele1) AS a1,
+         beta, se, a1freq
+  FROM variant_stats WHERE beta IS NOT NULL AND se IS NOT NULL
+), j AS (
+  SELECT x.trait AS exposure, y.trait AS outcome, x.variant_id, x.beta AS beta_x, x.se AS se_x,
+         y.beta AS by_, y.se AS se_y, x.a1freq AS eaf_x, y.a1freq AS fy,
+         NOT (x.a0 = y.a0 AND x.a1 = y.a1) AS swapped
+  FROM v x JOIN v y ON x.chrom = y.chrom AND x.genpos = y.genpos AND x.trait <> y.trait
+  WHERE (x.a0 = y.a0 AND x.a1 = y.a1) OR (x.a0 = y.a1 AND x.a1 = y.a0)
+)
+SELECT exposure, outcome, variant_id, beta_x, se_x,
+       CASE WHEN swapped THEN -by_ ELSE by_ END AS beta_y, se_y, eaf_x,
+       CASE WHEN swapped THEN 1 - fy ELSE fy END AS eaf_y, swapped
+FROM j
+"""
+
+
 def harmonise_alleles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposure and outcome effects aligned on shared positions, per trait pair."""
     t = M.tested(_vs(spark, data_dir))
@@ -284,6 +314,27 @@ def clean_ld_panel(spark: SparkSession, data_dir: str, flank: int = 700_000) ->
     return kept.join(has_lead, ["trait", "lead_variant"], "left_semi")
 
 
+# Reference SQL of summary statistics aligned to the LD panel's alleles.
+ALIGN_TO_PANEL_SQL = """
+WITH p AS (
+  SELECT DISTINCT id FROM (SELECT snp1 AS id FROM ld_pairs UNION ALL SELECT snp2 FROM ld_pairs)
+), pp AS (
+  SELECT id, TRY_CAST(split_part(split_part(id, '_', 1), ':', 1) AS INTEGER) AS chrom,
+         TRY_CAST(split_part(split_part(id, '_', 1), ':', 2) AS BIGINT) AS pos,
+         split_part(id, '_', 2) AS pa, split_part(id, '_', 3) AS pb
+  FROM p
+), v AS (
+  SELECT DISTINCT trait, chrom, genpos, allele0, allele1, beta, se, a1freq FROM variant_stats
+)
+SELECT v.trait, pp.id AS panel_id,
+       CASE WHEN v.allele0 = pp.pa AND v.allele1 = pp.pb THEN v.beta ELSE -v.beta END AS beta, v.se,
+       CASE WHEN v.allele0 = pp.pa AND v.allele1 = pp.pb THEN v.a1freq ELSE 1 - v.a1freq END AS eaf,
+       NOT (v.allele0 = pp.pa AND v.allele1 = pp.pb) AS flipped
+FROM v JOIN pp ON v.chrom = pp.chrom AND v.genpos = pp.pos
+WHERE (v.allele0 = pp.pa AND v.allele1 = pp.pb) OR (v.allele0 = pp.pb AND v.allele1 = pp.pa)
+"""
+
+
 def align_to_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics flipped to the LD panel's allele order."""
     ld = _ld(spark, data_dir)
