@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cohortspark import storage
 from cohortspark.functions import pvalues as PV
 from cohortspark.operators import causal as M
+from cohortspark.operators import finemap as FM
 from cohortspark.operators import gwas as G
 from cohortspark.operators.ranking import bh_adjust, exact_quantiles
 from cohortspark.sources import read_table
@@ -546,3 +547,54 @@ def liability_correlation(spark: SparkSession, data_dir: str, trait: str = "hcm"
         .select("trait", "variant_id", F.col("beta").alias("lor"), F.col("a1freq").alias("af"),
                 "n").dropDuplicates(["trait", "variant_id"])
     return M.liability_correlation(v, "lor", "af", ncase, ncontrol, prevalence)
+
+
+WINDOW_KEY = ["locus_trait", "lead_variant", "trait"]
+
+
+def window_rows(spark: SparkSession, data_dir: str, own_trait_only: bool = False) -> DataFrame:
+    """Tested rows of each trait inside each locus window, with z = beta/se
+    (only the locus' own trait when ``own_trait_only``)."""
+    t = M.tested(_vs(spark, data_dir))
+    j = G.binned_range_join(t, _windows(loci_table(spark, data_dir)))
+    if own_trait_only:
+        j = j.where(F.col("trait") == F.col("locus_trait"))
+    return j.select(*WINDOW_KEY, "variant_id", (F.col("beta") / F.col("se")).alias("z"))
+
+
+def window_pairs(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
+    """LD pairs (deduplicated, largest r2 kept) whose two variants are both
+    among the rows of the same window and trait."""
+    ld = G.ld_max_pairs(_ld(spark, data_dir)).select("snp1", "snp2", "r")
+    ids = rows.select(*WINDOW_KEY, "variant_id")
+    j = ld.join(ids.withColumnRenamed("variant_id", "snp1"), "snp1")
+    return j.join(ids.withColumnRenamed("variant_id", "snp2"), WINDOW_KEY + ["snp2"])
+
+
+def window_signals(spark: SparkSession, data_dir: str, own_trait_only: bool = False,
+                   out_dir: str | None = None) -> DataFrame:
+    """Sum-of-single-effects signals per locus window and trait, written
+    and read back (the table feeds more than one later step)."""
+    rows = window_rows(spark, data_dir, own_trait_only)
+    fit = FM.susie_by_group(rows, window_pairs(spark, data_dir, rows), WINDOW_KEY)
+    name = "susie_own" if own_trait_only else "susie_windows"
+    return storage.write_table(fit, storage.job_dir(spark, name, out_dir))
+
+
+def susie_signals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Independent signals of each locus of its own trait, from summary
+    statistics and LD: one row per signal and credible-set variant."""
+    s = window_signals(spark, data_dir, True, out_dir).where(F.col("in_cs"))
+    return s.select(F.col("locus_trait").alias("trait"), "lead_variant", "signal", "variant_id",
+                    "alpha", "purity", "prior_var",
+                    (F.col("signal_lbf") / math.log(10)).alias("signal_log10bf"))
+
+
+def coloc_signals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Colocalisation posteriors for every pair of a signal of the locus'
+    trait and a signal of another trait in the same window."""
+    fit = window_signals(spark, data_dir, False, out_dir)
+    own = fit.where(F.col("trait") == F.col("locus_trait")).drop("trait")
+    other = fit.where(F.col("trait") != F.col("locus_trait")).withColumnRenamed("trait", "trait_b")
+    pairs = FM.coloc_signal_pairs(own, other, ["locus_trait", "lead_variant"])
+    return pairs.withColumnRenamed("locus_trait", "trait_a")
