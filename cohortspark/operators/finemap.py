@@ -187,3 +187,124 @@ def coloc_signal_pairs(a: DataFrame, b: DataFrame, key: list[str]) -> DataFrame:
     s = G.log_sum_exp(j, by, {"ls1": "l1", "ls2": "l2", "ls12": "l12"})
     h = G.coloc_posteriors(F.col("ls1"), F.col("ls2"), F.col("ls12"))
     return s.select(*by, "n_snps", *[v.alias(k) for k, v in h.items()])
+
+
+# Configuration search: at most this many causal variants, prior effect
+# standard deviation on the standardised scale (times sqrt(n) on the z
+# scale), search iterations, and the posterior mass of configurations
+# reported per locus.
+MAX_CAUSAL = 5
+PRIOR_SD = 0.05
+SEARCH_ITER = 100
+REPORT_MASS = 0.999
+
+
+def config_log_bf(z: np.ndarray, R: np.ndarray, cfg: tuple, tau2: float) -> float:
+    """Log Bayes factor of causal configuration ``cfg`` (variant indices):
+    z_c ~ N(0, R_cc + tau2 R_cc R_cc) against z_c ~ N(0, R_cc)."""
+    if not cfg:
+        return 0.0
+    idx = list(cfg)
+    Rc = R[np.ix_(idx, idx)]
+    zc = z[idx]
+    alt = Rc + tau2 * Rc @ Rc
+    s1, ld1 = np.linalg.slogdet(alt)
+    s0, ld0 = np.linalg.slogdet(Rc)
+    if s1 <= 0 or s0 <= 0:
+        return float("-inf")
+    q1 = zc @ np.linalg.solve(alt, zc)
+    q0 = zc @ np.linalg.solve(Rc, zc)
+    return 0.5 * (ld0 - ld1) + 0.5 * (q0 - q1)
+
+
+def config_search(z: np.ndarray, R: np.ndarray, tau2: float, max_causal: int = MAX_CAUSAL,
+                  iterations: int = SEARCH_ITER, seed: int = 42) -> dict:
+    """Shotgun stochastic search over causal configurations: from the
+    current configuration, score every neighbour (remove, swap or add one
+    variant), remember all scored configurations and move to a neighbour
+    drawn by posterior.  Prior: each variant causal with probability 1/p,
+    configurations of more than ``max_causal`` variants excluded.
+    Returns configuration -> (log BF, log prior)."""
+    p = len(z)
+    rng = np.random.default_rng(seed)
+    lp_in, lp_out = math.log(1.0 / p), math.log1p(-1.0 / p) if p > 1 else 0.0
+    seen: dict = {}
+
+    def score(cfg):
+        if cfg not in seen:
+            k = len(cfg)
+            seen[cfg] = (config_log_bf(z, R, cfg, tau2), k * lp_in + (p - k) * lp_out)
+        return seen[cfg]
+
+    current = ()
+    score(current)
+    for _ in range(iterations):
+        cur = set(current)
+        nbrs = [tuple(sorted(cur - {i})) for i in current]
+        nbrs += [tuple(sorted((cur - {i}) | {j})) for i in current for j in range(p) if j not in cur]
+        if len(current) < max_causal:
+            nbrs += [tuple(sorted(cur | {j})) for j in range(p) if j not in cur]
+        if not nbrs:
+            break
+        lw = np.array([sum(score(c)) for c in nbrs])
+        w = np.exp(lw - lw.max())
+        current = nbrs[int(rng.choice(len(nbrs), p=w / w.sum()))]
+    return seen
+
+
+def config_schema(key: list[T.StructField]) -> T.StructType:
+    return T.StructType(list(key) + [
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("configuration", T.ArrayType(T.StringType())),
+        T.StructField("k", T.IntegerType()), T.StructField("log10bf", T.DoubleType()),
+        T.StructField("posterior", T.DoubleType())])
+
+
+def configurations_by_group(variants: DataFrame, pairs: DataFrame, key: list[str],
+                            report_mass: float = REPORT_MASS) -> DataFrame:
+    """Ranked causal configurations per ``key`` group from ``variants``
+    (key, variant_id, z, n) and LD ``pairs`` (key, snp1, snp2, r): the
+    configurations covering ``report_mass`` of the posterior over all
+    configurations the search scored, best first."""
+    key_fields = [f for f in variants.schema.fields if f.name in key]
+    v = variants.select(*key, F.lit("v").alias("_kind"), "variant_id",
+                        F.col("z").cast("double").alias("z"), F.col("n").cast("double").alias("n"),
+                        F.lit(None).cast("string").alias("snp2"),
+                        F.lit(None).cast("double").alias("r"))
+    p = pairs.select(*key, F.lit("p").alias("_kind"), F.col("snp1").alias("variant_id"),
+                     F.lit(None).cast("double").alias("z"), F.lit(None).cast("double").alias("n"),
+                     "snp2", F.col("r").cast("double").alias("r"))
+    schema = config_schema(key_fields)
+    names = schema.fieldNames()
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        vs = pdf[pdf["_kind"] == "v"].drop_duplicates("variant_id").sort_values("variant_id")
+        if vs.empty:
+            return pd.DataFrame(columns=names)
+        ids = vs["variant_id"].tolist()
+        pos = {s: i for i, s in enumerate(ids)}
+        R = np.eye(len(ids))
+        ps = pdf[pdf["_kind"] == "p"]
+        for a, b, r in zip(ps["variant_id"], ps["snp2"], ps["r"]):
+            i, j = pos.get(a), pos.get(b)
+            if i is not None and j is not None and i != j:
+                R[i, j] = R[j, i] = r
+        R = regularise_ld(R)
+        n = float(np.nanmedian(vs["n"].to_numpy(dtype=float)))
+        tau2 = (n if math.isfinite(n) and n > 0 else 1.0) * PRIOR_SD ** 2
+        seen = config_search(vs["z"].to_numpy(dtype=float), R, tau2)
+        cfgs = sorted(seen.items(), key=lambda kv: (-(kv[1][0] + kv[1][1]), kv[0]))
+        lw = np.array([bf + pr for _, (bf, pr) in cfgs])
+        post = np.exp(lw - lw.max())
+        post /= post.sum()
+        head = [pdf[k].iloc[0] for k in key]
+        rows, total = [], 0.0
+        for rank, ((cfg, (bf, _)), pp) in enumerate(zip(cfgs, post), start=1):
+            rows.append(head + [rank, [ids[i] for i in cfg], len(cfg), bf / math.log(10),
+                                float(pp)])
+            total += pp
+            if total >= report_mass:
+                break
+        return pd.DataFrame(rows, columns=names)
+
+    return v.unionByName(p).groupBy(*key).applyInPandas(fit, schema)

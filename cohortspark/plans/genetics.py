@@ -554,12 +554,12 @@ WINDOW_KEY = ["locus_trait", "lead_variant", "trait"]
 
 def window_rows(spark: SparkSession, data_dir: str, own_trait_only: bool = False) -> DataFrame:
     """Tested rows of each trait inside each locus window, with z = beta/se
-    (only the locus' own trait when ``own_trait_only``)."""
+    and the sample size (only the locus' own trait when ``own_trait_only``)."""
     t = M.tested(_vs(spark, data_dir))
     j = G.binned_range_join(t, _windows(loci_table(spark, data_dir)))
     if own_trait_only:
         j = j.where(F.col("trait") == F.col("locus_trait"))
-    return j.select(*WINDOW_KEY, "variant_id", (F.col("beta") / F.col("se")).alias("z"))
+    return j.select(*WINDOW_KEY, "variant_id", (F.col("beta") / F.col("se")).alias("z"), "n")
 
 
 def window_pairs(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
@@ -598,3 +598,13 @@ def coloc_signals(spark: SparkSession, data_dir: str, out_dir: str | None = None
     other = fit.where(F.col("trait") != F.col("locus_trait")).withColumnRenamed("trait", "trait_b")
     pairs = FM.coloc_signal_pairs(own, other, ["locus_trait", "lead_variant"])
     return pairs.withColumnRenamed("locus_trait", "trait_a")
+
+
+def fine_map_configurations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked causal configurations (up to five variants) of each locus of
+    its own trait, with Bayes factor and posterior, from z-scores and LD:
+    the configurations covering 99.9% of the posterior the search found."""
+    rows = window_rows(spark, data_dir, True)
+    out = FM.configurations_by_group(rows, window_pairs(spark, data_dir, rows), WINDOW_KEY)
+    return out.select(F.col("locus_trait").alias("trait"), "lead_variant", "rank",
+                      "configuration", "k", "log10bf", "posterior")

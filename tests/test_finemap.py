@@ -44,3 +44,22 @@ def test_spark_groups_and_self_colocalisation(spark):
     same = h[h["signal_a"] == h["signal_b"]]
     assert len(same) == 2 and (same["h4"] > 0.9).all()
     assert np.allclose(h[["h0", "h1", "h2", "h3", "h4"]].sum(axis=1), 1.0)
+
+
+def test_configuration_search_ranks_planted_pair_first(spark):
+    R, z = _planted()
+    seen = FM.config_search(z, R, tau2=100.0)
+    best = max(seen.items(), key=lambda kv: kv[1][0] + kv[1][1])[0]
+    assert best == (5, 20)
+    ids = [f"1:{1000 + i}_A_G" for i in range(len(z))]
+    key = "locus_trait string, lead_variant string, trait string"
+    variants = spark.createDataFrame([("t1", "lead", "t1", v, float(x), 40000)
+                                      for v, x in zip(ids, z)],
+                                     f"{key}, variant_id string, z double, n long")
+    pairs = spark.createDataFrame([("t1", "lead", "t1", ids[i], ids[j], float(R[i, j]))
+                                   for i in range(len(ids)) for j in range(i + 1, len(ids))],
+                                  f"{key}, snp1 string, snp2 string, r double")
+    out = FM.configurations_by_group(variants, pairs, ["locus_trait", "lead_variant", "trait"])
+    top = out.orderBy("rank").first()
+    assert top["rank"] == 1 and sorted(top["configuration"]) == [ids[5], ids[20]]
+    assert out.agg({"posterior": "sum"}).first()[0] <= 1.0 + 1e-9
