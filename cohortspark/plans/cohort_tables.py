@@ -131,11 +131,74 @@ def derived_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.derived_covariates(_t(spark, data_dir, "participants"))
 
 
+# Reference SQL of the latest smoking category per person.
+SMOKING_STATUS_SQL = """
+WITH s AS (
+  SELECT DISTINCT person_id, answer, answered_at FROM survey_answers WHERE question = 'Smoking status'
+), k AS (
+  SELECT person_id, answered_at, lower(answer) AS la FROM s
+  WHERE regexp_matches(lower(answer), 'tobacco|smoke|user|yes')
+), c AS (
+  SELECT person_id, answered_at,
+         CASE WHEN contains(la, 'ex') OR contains(la, 'former') THEN 'Former'
+              WHEN contains(la, 'never') THEN 'Never'
+              WHEN la = 'unknown if ever smoked' THEN NULL
+              ELSE 'Current' END AS st
+  FROM k
+), c2 AS (SELECT * FROM c WHERE st IS NOT NULL),
+t AS (SELECT person_id, max(answered_at) AS mt, count(*) AS n FROM c2 GROUP BY person_id),
+x AS (
+  SELECT c2.person_id, t.mt, t.n, count(DISTINCT c2.st) AS nd, min(c2.st) AS st
+  FROM c2 JOIN t ON c2.person_id = t.person_id AND c2.answered_at = t.mt
+  GROUP BY c2.person_id, t.mt, t.n
+)
+SELECT person_id, st AS smoking_status, mt AS answered_at, n AS n_answers FROM x WHERE nd = 1
+"""
+
+
 def smoking_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's latest smoking category from free-text survey answers."""
     return L.smoking_status(_t(spark, data_dir, "survey_answers"))
 
 
+# Common part of the lab reference SQL: NT-proBNP rows harmonised to ng/mL
+# (numeric text, unit factors, default operator, valid range), as ``h``.
+HARMONISED_NTPROBNP_SQL = """
+WITH r AS (
+  SELECT DISTINCT * FROM lab_results
+  WHERE analyte = 'Natriuretic peptide.B prohormone N-Terminal [Mass/volume] in Serum or Plasma'
+), u AS (
+  SELECT *, lower(trim(unit)) AS lu,
+         coalesce(value_as_number,
+                  CASE WHEN regexp_matches(value_as_text, '[0-9]')
+                       THEN TRY_CAST(trim(value_as_text) AS DOUBLE) END) AS v
+  FROM r
+), f AS (
+  SELECT *,
+         CASE trim(split_part(lu, ' per ', 1)) WHEN 'picogram' THEN 0.001 WHEN 'nanogram' THEN 1.0
+              WHEN 'microgram' THEN 1000.0 WHEN 'milligram' THEN 1e6 WHEN 'gram' THEN 1e9 END AS mf,
+         CASE trim(split_part(lu, ' per ', 2)) WHEN 'liter' THEN 0.001 WHEN 'deciliter' THEN 0.01
+              WHEN 'milliliter' THEN 1.0 WHEN 'microliter' THEN 1000.0 END AS vf
+  FROM u
+  WHERE contains(lu, 'per') AND contains(lu, 'liter')
+    AND NOT (contains(lu, 'unit') OR contains(lu, 'percent') OR contains(lu, 'thousand')
+             OR contains(lu, 'mole'))
+), h AS (
+  SELECT measurement_id, person_id, v * mf * vf AS value, 'ng/mL' AS unit,
+         CASE WHEN operator IS NULL OR operator = 'No matching concept' THEN '=' ELSE operator END
+           AS operator,
+         measured_at
+  FROM f
+  WHERE mf IS NOT NULL AND vf IS NOT NULL AND v IS NOT NULL
+    AND v * mf * vf >= 0 AND v * mf * vf < 99999
+)"""
+
+# Reference SQL of the harmonised NT-proBNP rows.
+LAB_HARMONISE_SQL = HARMONISED_NTPROBNP_SQL + """
+SELECT * FROM h
+"""
+
+
 def lab_harmonise(spark: SparkSession, data_dir: str, analyte: str = L.NTPROBNP,
                   target_unit: str = "ng/mL", upper_limit: float = L.DEFAULT_UPPER_LIMIT
                   ) -> DataFrame:
@@ -144,6 +207,17 @@ def lab_harmonise(spark: SparkSession, data_dir: str, analyte: str = L.NTPROBNP,
     return h.select("measurement_id", "person_id", "value", "unit", "operator", "measured_at")
 
 
+# Reference SQL of each person's latest harmonised NT-proBNP value.
+LATEST_MEASUREMENT_SQL = HARMONISED_NTPROBNP_SQL + """
+, t AS (SELECT person_id, max(measured_at) AS mt FROM h GROUP BY person_id)
+SELECT h.person_id, min(h.measured_at) AS measured_at, median(h.value) AS value,
+       count(*) AS n_at_latest
+FROM h JOIN t ON h.person_id = t.person_id AND h.measured_at = t.mt
+GROUP BY h.person_id
+HAVING NOT (bool_or(h.operator = '<') AND bool_or(h.operator = '>'))
+"""
+
+
 def latest_measurement(spark: SparkSession, data_dir: str, analyte: str = L.NTPROBNP,
                        target_unit: str = "ng/mL") -> DataFrame:
     """Each person's latest harmonised value of one analyte."""
