@@ -60,6 +60,9 @@ def linear_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     by = ["response", "field_name"]
     rows = rank_normalise(rows, by, "y", "zy")
     rows = rank_normalise(rows, by, "value", "zx")
+    # both model branches read the transformed rows: checkpointing them
+    # computes the two rank transforms once
+    rows = rows.select(*by, "zy", "zx", "age", "male", "bmi").checkpoint()
     weight = rows.where(F.col("response") == "weight_kg")
     other = rows.where(F.col("response") != "weight_kg")
     a = ols_by_group(weight, by, "zy", ["zx", "age", "male"], report=["zx"])
