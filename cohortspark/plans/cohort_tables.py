@@ -478,6 +478,35 @@ def baseline_table(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("grp", "variable", "summary", "n_nonnull")
 
 
+# Common part of the per-group quartile reference SQL: non-withdrawn HCM cases
+# and controls, instance-0 values ``v`` and quartiles ``q`` per protein and group.
+GROUP_QUARTILES_SQL = """
+WITH d AS (SELECT eid, replace(upper(trim(code)), '.', '') AS code FROM diagnoses),
+f AS (
+  SELECT eid, bool_or(starts_with(code, 'I421') OR starts_with(code, 'I422')) AS disease,
+         bool_or(starts_with(code, 'I42') OR starts_with(code, 'I50')) AS excluded
+  FROM d GROUP BY eid
+), g AS (
+  SELECT p.eid, CASE WHEN coalesce(f.disease, false) THEN 'case'
+                     WHEN NOT coalesce(f.excluded, false) THEN 'control' END AS grp
+  FROM participants p LEFT JOIN f ON p.eid = f.eid WHERE NOT p.withdrawn
+), u AS (
+  UNPIVOT protein_levels ON COLUMNS('^olink_instance_0_') INTO NAME col VALUE x
+), v AS (
+  SELECT u.eid, lower(trim(substr(col, length('olink_instance_0_') + 1))) AS field_name, x, g.grp
+  FROM u JOIN g ON u.eid = g.eid WHERE NOT isnan(x) AND g.grp IS NOT NULL
+), q AS (
+  SELECT field_name, grp, count(*) AS n, quantile_cont(x, 0.25) AS q1,
+         quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3
+  FROM v GROUP BY field_name, grp
+)"""
+
+# Reference SQL of the median and quartiles per protein and group.
+MEDIAN_IQR_SQL = GROUP_QUARTILES_SQL + """
+SELECT field_name, grp, n, q1, median, q3 FROM q
+"""
+
+
 def median_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles per instance-0 protein and case-control group."""
     q = S.quartiles(labelled_protein_rows(spark, data_dir), ["field_name", "grp"], "value")
@@ -588,6 +617,18 @@ def value_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.select("field_name", "grp", F.col("point").cast("int"), "x", "density")
 
 
+# Reference SQL of the box-plot statistics per protein and group.
+BOX_STATS_SQL = GROUP_QUARTILES_SQL + """
+SELECT q.field_name, q.grp, q.q1, q.median, q.q3,
+       min(v.x) FILTER (WHERE v.x >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_low,
+       max(v.x) FILTER (WHERE v.x <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high,
+       count(*) FILTER (WHERE v.x < q.q1 - 1.5 * (q.q3 - q.q1) OR v.x > q.q3 + 1.5 * (q.q3 - q.q1))
+         AS n_outliers
+FROM q JOIN v ON q.field_name = v.field_name AND q.grp = v.grp
+GROUP BY q.field_name, q.grp, q.q1, q.median, q.q3
+"""
+
+
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics per instance-0 protein and case-control group."""
     b = S.box_stats(labelled_protein_rows(spark, data_dir), ["field_name", "grp"], "value")
