@@ -56,6 +56,37 @@ def loci_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.loci(_vs(spark, data_dir))
 
 
+# Reference SQL of the genome-wide loci per trait over ``variant_stats``.
+GWAS_LOCI_REPORT_SQL = """
+WITH h AS (
+  SELECT DISTINCT trait, chrom, genpos, variant_id, log10p FROM variant_stats
+  WHERE log10p IS NOT NULL AND log10p >= -log10(5e-8)
+), o AS (
+  SELECT *, genpos - lag(genpos) OVER (PARTITION BY trait, chrom ORDER BY genpos) AS gap FROM h
+), c AS (
+  SELECT *, sum(CASE WHEN gap IS NULL OR gap > 1000000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY trait, chrom ORDER BY genpos, variant_id
+                    ROWS UNBOUNDED PRECEDING) AS locus
+  FROM o
+), m AS (
+  SELECT trait, chrom, locus, count(*) AS n_hits, max(log10p) AS mx
+  FROM c GROUP BY trait, chrom, locus HAVING count(*) >= 2
+), tied AS (
+  SELECT c.trait, c.chrom, c.locus, c.genpos, c.variant_id, c.log10p, m.n_hits,
+         avg(c.genpos) OVER (PARTITION BY c.trait, c.chrom, c.locus) AS mp
+  FROM c JOIN m ON c.trait = m.trait AND c.chrom = m.chrom AND c.locus = m.locus
+  WHERE c.log10p = m.mx
+), lead AS (
+  SELECT *, row_number() OVER (PARTITION BY trait, chrom, locus
+                               ORDER BY abs(genpos - mp), genpos) AS rn
+  FROM tied
+)
+SELECT trait, chrom, greatest(genpos - 500000, 1) AS locus_start, genpos + 500000 AS locus_end,
+       variant_id AS lead_variant, genpos AS lead_pos, log10p AS lead_log10p, n_hits
+FROM lead WHERE rn = 1
+"""
+
+
 def gwas_loci_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Loci of genome-wide hits per trait with lead variants and bounds (written)."""
     path = storage.job_dir(spark, "gwas_loci", out_dir)
@@ -166,6 +197,26 @@ def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
         "trait", "i", "observed", "expected")
 
 
+# Reference SQL of the Manhattan plot points and labels.
+MANHATTAN_POINTS_SQL = """
+WITH loci AS (""" + GWAS_LOCI_REPORT_SQL + """),
+mx AS (SELECT chrom, max(genpos) AS m FROM variant_stats GROUP BY chrom),
+off AS (
+  SELECT chrom, coalesce(sum(m) OVER (ORDER BY chrom ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+           AS base
+  FROM mx
+), v AS (SELECT DISTINCT trait, variant_id, chrom, genpos, log10p FROM variant_stats),
+hits AS (SELECT trait, count(*) AS nh FROM v WHERE log10p >= 7.30103 GROUP BY trait)
+SELECT v.trait, v.variant_id, v.chrom, CAST(off.base + v.genpos AS BIGINT) AS x, v.log10p,
+       CASE WHEN v.log10p >= 7.30103 AND coalesce(h.nh, 0) < 20 THEN v.variant_id
+            WHEN v.log10p >= 7.30103 AND l.lead_variant IS NOT NULL THEN v.variant_id END AS label
+FROM v JOIN off ON v.chrom = off.chrom
+  LEFT JOIN hits h ON v.trait = h.trait
+  LEFT JOIN (SELECT DISTINCT trait, lead_variant FROM loci) l
+    ON v.trait = l.trait AND v.variant_id = l.lead_variant
+"""
+
+
 def manhattan_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genome-wide coordinates and labels of every association row."""
     vs = _vs(spark, data_dir)
