@@ -243,6 +243,16 @@ def best_per_variant(spark: SparkSession, data_dir: str) -> DataFrame:
         "trait", "variant_id", "beta", "se", "log10p")
 
 
+# Reference SQL of the association rows within 500 kb of each locus lead.
+VARIANTS_IN_REGIONS_SQL = """
+WITH loci AS (""" + GWAS_LOCI_REPORT_SQL + """),
+v AS (SELECT DISTINCT trait, variant_id, chrom, genpos FROM variant_stats)
+SELECT DISTINCT l.trait AS locus_trait, l.lead_variant, v.trait, v.variant_id, v.genpos
+FROM loci l JOIN v ON v.chrom = l.chrom
+  AND v.genpos BETWEEN l.lead_pos - 500000 AND l.lead_pos + 500000
+"""
+
+
 def variants_in_regions(spark: SparkSession, data_dir: str, flank: int = G.LOCUS_FLANK,
                         snps_only: bool = False) -> DataFrame:
     """Association rows of any trait inside each locus window (inclusive)."""
@@ -350,6 +360,29 @@ def harmonise_alleles(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("sy").alias("se_y"), "eaf_x", "eaf_y", "swapped")
 
 
+# Reference SQL of the LD pairs of each locus window, deduplicated.
+CLEAN_LD_PANEL_SQL = """
+WITH loci AS (""" + GWAS_LOCI_REPORT_SQL + """),
+p AS (
+  SELECT least(snp1, snp2) AS a, greatest(snp1, snp2) AS b, chrom,
+         CASE WHEN snp1 <= snp2 THEN pos1 ELSE pos2 END AS pa,
+         CASE WHEN snp1 <= snp2 THEN pos2 ELSE pos1 END AS pb, r, r2
+  FROM ld_pairs
+), m AS (
+  SELECT a, b, chrom, arg_max(r, r2) AS r, max(r2) AS r2, min(pa) AS pa, min(pb) AS pb
+  FROM p GROUP BY a, b, chrom
+), k AS (
+  SELECT l.trait, l.lead_variant, m.a AS snp1, m.b AS snp2, m.r, m.r2
+  FROM loci l JOIN m ON m.chrom = l.chrom
+    AND (abs(m.pa - l.lead_pos) <= 700000 OR abs(m.pb - l.lead_pos) <= 700000)
+), ok AS (
+  SELECT DISTINCT trait, lead_variant FROM k WHERE snp1 = lead_variant OR snp2 = lead_variant
+)
+SELECT k.trait, k.lead_variant, k.snp1, k.snp2, k.r, k.r2
+FROM k JOIN ok ON k.trait = ok.trait AND k.lead_variant = ok.lead_variant
+"""
+
+
 def clean_ld_panel(spark: SparkSession, data_dir: str, flank: int = 700_000) -> DataFrame:
     """LD pairs around each locus lead (either end within +/- 700 kb),
     deduplicated by largest r2; loci missing their lead variant drop."""
