@@ -400,6 +400,56 @@ def hcm_people(diagnoses: DataFrame) -> DataFrame:
     return diagnoses.where(C.starts_with_any(code, C.HCM_PREFIXES)).select("eid").distinct()
 
 
+# Reference SQL of the upper-outlier thresholds and counts per lab analyte.
+TRIM_OUTLIERS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM lab_results),
+u AS (
+  SELECT *, lower(trim(unit)) AS lu,
+         coalesce(value_as_number,
+                  CASE WHEN regexp_matches(value_as_text, '[0-9]')
+                       THEN TRY_CAST(trim(value_as_text) AS DOUBLE) END) AS v
+  FROM r
+), f AS (
+  SELECT *,
+         CASE trim(split_part(lu, ' per ', 1)) WHEN 'picogram' THEN 0.001 WHEN 'nanogram' THEN 1.0
+              WHEN 'microgram' THEN 1000.0 WHEN 'milligram' THEN 1e6 WHEN 'gram' THEN 1e9 END AS mf,
+         CASE trim(split_part(lu, ' per ', 2)) WHEN 'liter' THEN 0.001 WHEN 'deciliter' THEN 0.01
+              WHEN 'milliliter' THEN 1.0 WHEN 'microliter' THEN 1000.0 END AS vf
+  FROM u
+  WHERE contains(lu, 'per') AND contains(lu, 'liter')
+    AND NOT (contains(lu, 'unit') OR contains(lu, 'percent') OR contains(lu, 'thousand')
+             OR contains(lu, 'mole'))
+), h AS (
+  SELECT analyte, person_id, v * mf * vf AS value, measured_at,
+         CASE WHEN operator IS NULL OR operator = 'No matching concept' THEN '=' ELSE operator END
+           AS op
+  FROM f
+  WHERE mf IS NOT NULL AND vf IS NOT NULL AND v IS NOT NULL
+    AND v * mf * vf >= 0 AND v * mf * vf < 99999
+), t AS (
+  SELECT analyte, person_id, max(measured_at) AS mt FROM h GROUP BY analyte, person_id
+), lv AS (
+  SELECT h.analyte, h.person_id, median(h.value) AS value
+  FROM h JOIN t ON h.analyte = t.analyte AND h.person_id = t.person_id AND h.measured_at = t.mt
+  GROUP BY h.analyte, h.person_id
+  HAVING NOT (bool_or(h.op = '<') AND bool_or(h.op = '>'))
+), th AS (
+  SELECT analyte, avg(value) + 3 * stddev_samp(value) AS threshold FROM lv GROUP BY analyte
+), cases AS (
+  SELECT DISTINCT eid FROM diagnoses
+  WHERE starts_with(replace(upper(trim(code)), '.', ''), 'I421')
+     OR starts_with(replace(upper(trim(code)), '.', ''), 'I422')
+)
+SELECT lv.analyte, th.threshold,
+       count(*) FILTER (WHERE lv.value <= th.threshold) AS n_kept,
+       count(*) FILTER (WHERE lv.value > th.threshold) AS n_dropped,
+       count(*) FILTER (WHERE lv.value <= th.threshold AND c.eid IS NOT NULL) AS cases_kept,
+       count(*) FILTER (WHERE lv.value > th.threshold AND c.eid IS NOT NULL) AS cases_dropped
+FROM lv JOIN th ON lv.analyte = th.analyte LEFT JOIN cases c ON lv.person_id = c.eid
+GROUP BY lv.analyte, th.threshold
+"""
+
+
 def trim_outliers(spark: SparkSession, data_dir: str, n_sd: float = 3.0) -> DataFrame:
     """Per analyte: upper threshold mean + n_sd * SD of people's latest values,
     and people and HCM cases kept and dropped."""
