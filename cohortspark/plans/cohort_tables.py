@@ -697,6 +697,30 @@ def rank_sum_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.rank_sum_test(labelled_protein_rows(spark, data_dir), ["field_name"], "value")
 
 
+# Reference SQL of the rank correlation of each protein with NT-proBNP.
+SPEARMAN_ANCHOR_SQL = """
+WITH u AS (UNPIVOT protein_levels ON COLUMNS('^olink_instance_0_') INTO NAME col VALUE x),
+v AS (
+  SELECT eid, lower(trim(substr(col, length('olink_instance_0_') + 1))) AS field_name, x
+  FROM u WHERE NOT isnan(x)
+), a AS (SELECT eid, x AS ax FROM v WHERE field_name = 'ntprobnp'),
+p AS (
+  SELECT v.field_name, v.eid, v.x, a.ax FROM v JOIN a ON v.eid = a.eid WHERE v.field_name <> 'ntprobnp'
+), r AS (
+  SELECT field_name,
+         rank() OVER (PARTITION BY field_name ORDER BY x)
+           + (count(*) OVER (PARTITION BY field_name, x) - 1) / 2.0 AS rx,
+         rank() OVER (PARTITION BY field_name ORDER BY ax)
+           + (count(*) OVER (PARTITION BY field_name, ax) - 1) / 2.0 AS ra
+  FROM p
+)
+SELECT field_name, count(*) AS n,
+       CASE WHEN count(*) >= 3 AND stddev_pop(rx) > 0 AND stddev_pop(ra) > 0 THEN corr(rx, ra) END
+         AS rho
+FROM r GROUP BY field_name
+"""
+
+
 def spearman_anchor(spark: SparkSession, data_dir: str, anchor: str = "ntprobnp") -> DataFrame:
     """Spearman correlation of every instance-0 protein with the anchor."""
     rows = protein_rows(spark, data_dir)

@@ -135,6 +135,21 @@ def _windows(loci: DataFrame) -> DataFrame:
                        F.col("locus_end").alias("region_end"))
 
 
+# Reference SQL of the per-locus z-file rows.
+EXPORT_REGION_Z_SQL = """
+WITH loci AS (""" + GWAS_LOCI_REPORT_SQL + """),
+v AS (
+  SELECT DISTINCT trait, variant_id, chrom, genpos, allele0, allele1, a1freq, beta, se
+  FROM variant_stats WHERE beta IS NOT NULL AND se IS NOT NULL
+)
+SELECT l.trait, l.lead_variant, v.variant_id AS rsid, lpad(CAST(v.chrom AS VARCHAR), 2, '0') AS chromosome,
+       v.genpos AS position, v.allele0 AS allele1, v.allele1 AS allele2,
+       least(v.a1freq, 1 - v.a1freq) AS maf, v.beta, v.se
+FROM loci l JOIN v ON v.trait = l.trait AND v.chrom = l.chrom
+  AND v.genpos BETWEEN l.locus_start AND l.locus_end
+"""
+
+
 def export_region_z(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-locus z rows for fine-mapping, written one folder per locus."""
     v = M.tested(_vs(spark, data_dir))
