@@ -744,6 +744,26 @@ def upper_quartile_threshold(values: DataFrame, value: str = "value") -> float |
     return float(f"{q[0]['q3']:.3g}")
 
 
+# Reference SQL of the NT-proBNP high/low labels at the rounded upper quartile.
+DICHOTOMISE_SQL = """
+WITH u AS (UNPIVOT protein_levels ON COLUMNS('^olink_instance_0_') INTO NAME col VALUE x),
+v AS (
+  SELECT eid, lower(trim(substr(col, length('olink_instance_0_') + 1))) AS field_name, x
+  FROM u WHERE NOT isnan(x)
+), p AS (SELECT eid, x AS value FROM v WHERE field_name = 'ntprobnp'),
+q AS (SELECT quantile_cont(value, 0.75) AS q3 FROM p),
+t AS (
+  SELECT CASE WHEN q3 = 0 THEN 0.0
+              ELSE round(q3, 2 - CAST(floor(log10(abs(q3))) AS INTEGER)) END AS t
+  FROM q
+)
+SELECT p.eid, p.value, t.t AS threshold,
+       CASE WHEN p.value >= t.t THEN '>= ' ELSE '< ' END
+         || regexp_replace(CAST(t.t AS VARCHAR), '[.]0$', '') AS label
+FROM p CROSS JOIN t
+"""
+
+
 def dichotomise(spark: SparkSession, data_dir: str, protein: str = "ntprobnp",
                 threshold: float | None = None) -> DataFrame:
     """High or low label per person on one protein against a threshold."""
