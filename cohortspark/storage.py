@@ -1,17 +1,18 @@
-"""Where jobs persist their tables, and size-checked broadcasting.
+"""Where jobs persist their tables.
 
 Jobs write intermediate and final tables under the shared folder the
 cluster names in ``spark.checkpoint.dir``; writing a table both survives
 executor loss (the table is re-read, not recomputed) and cuts lineage.
-Every write overwrites, so a rerun after a stop gives the same tables.
+Each run writes to a folder of its own unless the caller names one; then a
+rerun after a stop overwrites and gives the same tables.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,10 +33,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Folder for one job's tables: ``out_dir`` if given, else under the
-    checkpoint root."""
-    base = out_dir or posixpath.join(checkpoint_root(spark), "cohortspark")
-    return posixpath.join(base, job)
+    """Folder for one run's tables: ``out_dir`` if given, else a new folder
+    under the checkpoint root, so that a later run of the same job leaves
+    the tables of earlier runs readable."""
+    if out_dir:
+        return posixpath.join(out_dir, job)
+    return posixpath.join(checkpoint_root(spark), "cohortspark", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -50,14 +53,3 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows``.
-
-    The count is one cheap job over a dimension-sized table; above the bound
-    the table is returned unchanged and Spark (with adaptive execution)
-    plans a shuffled join instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
