@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.llm import byte_bpe, exact_dedup, language_id, line_dedup, mixing, near_dedup, token_files
+from cohortspark.llm import backoff, byte_bpe, exact_dedup, language_id, line_dedup, mixing, near_dedup, token_files
 from cohortspark.sources.tables import read_table
 from cohortspark.storage import job_dir
 
@@ -78,3 +78,8 @@ def common_lines_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that ten or more documents share, as a digest."""
     kept = line_dedup.drop_common_lines(read_table(spark, data_dir, "documents"), min_docs=10, min_chars=1)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def corpus_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language-model score by the rest of the corpus."""
+    return backoff.score_documents(read_table(spark, data_dir, "documents"))
