@@ -25,8 +25,11 @@ NONE = np.int32(2**31 - 1)
 #: Longer pre-tokens merge through a heap, as a matrix round would move all their bytes.
 LONG_BYTES = 512
 
+#: Bytes of text, or of ids, that a task handles at once.
+SLICE_BYTES = 12_000_000
+
 #: Cells of one matrix.
-MATRIX_CELLS = 2_000_000
+MATRIX_CELLS = 1_000_000
 
 _CODERS: dict[str, BytePairCoder] = {}
 
@@ -212,7 +215,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, pattern: str,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = coder(shared.value, pattern)
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", SLICE_BYTES):
             ids, counts = own.texts(part.column("text"))
             yield pa.RecordBatch.from_arrays([part.column("id"), binary_rows(ids, offsets(counts))], ["id", "token_ids"])
 
@@ -227,7 +230,7 @@ def decode_tokens(tokens: DataFrame, ranks: bytes, pattern: str, id_col: str = "
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens_of = coder(shared.value, pattern).tokens.__getitem__
-        for part in text_slices(batches, "token_ids"):
+        for part in text_slices(batches, "token_ids", SLICE_BYTES):
             texts = [b"".join(map(tokens_of, np.frombuffer(cell.as_buffer(), "<u4").tolist())) if cell.is_valid else b""
                      for cell in part.column("token_ids")]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], ["id", "token_ids", "decoded"])
