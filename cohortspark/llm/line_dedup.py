@@ -104,8 +104,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, k
     spark = docs.sparkSession
     base = job_dir(spark, "line_dedup", work_dir)
     lines = keyed_lines(docs, id_col, text_col, min_chars, batches)
-    lines.write.partitionBy("batch").parquet(f"{base}/lines")
-    lines = spark.read.schema(lines.schema).parquet(f"{base}/lines")
+    lines = write_table(lines, f"{base}/lines")
     runs = LineRuns(spark, base, min_docs)
     for batch in range(batches):
         runs.add(lines.where(F.col("batch") == batch).drop("batch"))
