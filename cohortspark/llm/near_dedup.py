@@ -8,8 +8,8 @@ often as their weighted Jaccard similarity says.  Few darts are looked at: only
 ranks low enough that all coordinates are likely to be hit.
 
 Bands of the signatures bring similar texts together.  In each band's bucket
-all texts are compared with a leader; those that the comparison doesn't settle
-are compared with more leaders.  So a bucket needs no list of all its pairs.
+all texts are compared with a leader, and those that links don't connect yet
+with more leaders.  So a bucket needs no list of all its pairs.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ WORDS = 5
 SIMILARITY = 0.8
 #: At the similarity of 0.8, 24 bands of 6 coordinates miss one pair in 1,400; at 0.85, one in 80,000.
 BANDS, ROWS = 24, 6
+#: Most leaders that the texts of one bucket are compared with in a turn.
+LEADERS = 64
 
 
 def occurrences(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -135,39 +137,42 @@ def similarities(pairs: DataFrame, elements: DataFrame) -> DataFrame:
             .select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long, similarity double"))
 
 
-def links(entries: DataFrame, elements: DataFrame, threshold: float, folder: str) -> DataFrame:
-    """Pairs that connect all similar texts which share a bucket.
+def linked(entries: DataFrame, elements: DataFrame, threshold: float, folder: str) -> DataFrame:
+    """Components (node, component) of the similar texts that share buckets.
 
-    ``entries``: (key, id).  In each round every text of a bucket is compared
-    with the bucket's leaders: one at first, then four times as many.  Leaders
-    leave the bucket.  So does a text that is linked to a leader, if every text
-    not linked to that leader is too far from it to be linked to the text: the
-    distance 1 - similarity obeys the triangle inequality.
+    ``entries``: (key, id).  In each turn the texts of a bucket are compared
+    with its leaders: one at first, then up to four times as many, others each
+    time.  Texts that links already connect are not compared, and a bucket
+    whose texts are all connected is done.  So work grows with the entries and
+    not with their pairs.  A bucket of up to about LEADERS texts is compared
+    whole.  In a larger one, a text that resembles very few of the others can
+    be missed there; it mostly meets them in other bands too.
     """
-    far = 1 - threshold
-    compared, turn = None, 0
+    entries, compared, turn, leaders = entries.withColumn("class", F.col("id")), None, 0, 1
     while True:
-        slot = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(4**turn))
-        found = entries.groupBy("key", slot.alias("slot")).agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n"))
+        slot = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(leaders))
+        first = F.min("id") if turn == 0 else F.min(F.struct("id", "class"))
+        found = entries.groupBy("key", slot.alias("slot")).agg(first.alias("leader"), F.count(F.lit(1)).alias("n"))
         if turn == 0:
-            found = found.where("n > 1")
-        pairs = write_table(entries.join(found.select("key", "leader"), "key").where("id != leader"), f"{folder}/pairs-{turn}")
-        new = pairs.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+            found = found.where("n > 1").select("key", "leader", F.col("leader").alias("of"))
+        else:
+            found = found.select("key", "leader.id", "leader.class").toDF("key", "leader", "of")
+        new = entries.join(found, "key").where(F.col("class") != F.col("of")).select(
+            F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
         if compared is not None:
             new = new.join(compared, ["a", "b"], "left_anti")
         new = write_table(similarities(new, elements), f"{folder}/compared-{turn}")
         compared = new if compared is None else compared.unionByName(new)
-        judged = pairs.withColumns({"a": F.least("id", "leader"), "b": F.greatest("id", "leader")}).join(
-            compared, ["a", "b"]).select("key", "id", "leader", (1 - F.col("similarity")).alias("distance"))
-        nearest = judged.where(F.col("distance") > far).groupBy("key", "leader").agg(F.min("distance").alias("nearest"))
-        open_ = (judged.join(nearest, ["key", "leader"], "left").groupBy("key", "id").agg(
-            F.max((F.col("distance") <= far) & (F.col("nearest").isNull() | (F.col("distance") + far < F.col("nearest")))).alias("settled"))
-            .where("NOT settled").select("key", "id")
-            .join(pairs.select("key", F.col("leader").alias("id")).distinct(), ["key", "id"], "left_anti"))
-        entries = write_table(open_, f"{folder}/entries-{turn + 1}")
+        classes = connected_components(compared.where(F.col("similarity") >= threshold), f"{folder}/classes-{turn}")
+        if leaders >= LEADERS:
+            return classes
+        now = entries.join(classes, entries["id"] == classes["node"], "left").select(
+            "key", "id", F.coalesce("component", "id").alias("class"))
+        mixed_keys = now.groupBy("key").agg((F.min("class") != F.max("class")).alias("mixed")).where("mixed").select("key")
+        entries = write_table(now.join(mixed_keys, "key", "left_semi"), f"{folder}/entries-{turn + 1}")
         if entries.isEmpty():
-            return compared.where(F.col("similarity") >= threshold).select("a", "b")
-        turn += 1
+            return classes
+        turn, leaders = turn + 1, leaders * 4
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS,
@@ -191,7 +196,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, bands: int
         wordless.select("id", F.xxhash64(F.lit(1), "t").alias("k1"), F.xxhash64(F.lit(2), "t").alias("k2")))
     texts = made.where("has_words").groupBy("k1", "k2").agg(F.min_by("bands", "id").alias("bands"), F.min("id").alias("id"))
     entries = write_table(texts.where("id IS NOT NULL").select("id", F.explode("bands").alias("key")), f"{base}/entries-0")
-    classes = connected_components(links(entries, made.select("id", "elements"), similarity, base), f"{base}/classes")
+    classes = linked(entries, made.select("id", "elements"), similarity, base)
     copies = made_keys.groupBy("k1", "k2").agg(F.min("id").alias("first"))
     named = copies.join(classes, copies["first"] == classes["node"], "left").select(
         "k1", "k2", F.coalesce("component", "first").alias("class_id"))
