@@ -140,10 +140,11 @@ def similarities(pairs: DataFrame, elements: DataFrame) -> DataFrame:
 def linked(entries: DataFrame, elements: DataFrame, threshold: float, folder: str) -> DataFrame:
     """Components (node, component) of the similar texts that share buckets.
 
-    ``entries``: (key, id).  In each turn the texts of a bucket are compared
+    ``entries``: (key, id, n_elements).  In each turn the texts of a bucket are compared
     with its leaders: one at first, then up to four times as many, others each
-    time.  Texts that links already connect are not compared, and a bucket
-    whose texts are all connected is done.  So work grows with the entries and
+    time.  Texts that links already connect are not compared, and of two groups
+    only the texts of the one with the larger smallest id look for leaders in
+    the other.  A bucket whose texts are all connected is done.  So work grows with the entries and
     not with their pairs.  A bucket of up to about LEADERS texts is compared
     whole.  In a larger one, a text that resembles very few of the others can
     be missed there; it mostly meets them in other bands too.
@@ -151,13 +152,14 @@ def linked(entries: DataFrame, elements: DataFrame, threshold: float, folder: st
     entries, compared, turn, leaders = entries.withColumn("class", F.col("id")), None, 0, 1
     while True:
         slot = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(leaders))
-        first = F.min("id") if turn == 0 else F.min(F.struct("id", "class"))
+        first = F.min("id") if turn == 0 else F.min(F.struct("id", "class", "n_elements"))
         found = entries.groupBy("key", slot.alias("slot")).agg(first.alias("leader"), F.count(F.lit(1)).alias("n"))
         if turn == 0:
-            found = found.where("n > 1").select("key", "leader", F.col("leader").alias("of"))
+            found = found.where("n > 1").select("key", "leader", F.col("leader").alias("of"), F.lit(None).cast("int").alias("size"))
         else:
-            found = found.select("key", "leader.id", "leader.class").toDF("key", "leader", "of")
-        new = entries.join(found, "key").where(F.col("class") != F.col("of")).select(
+            found = found.select("key", "leader.id", "leader.class", "leader.n_elements").toDF("key", "leader", "of", "size")
+        too_uneven = F.least("n_elements", "size") < threshold * F.greatest("n_elements", "size")  # to be similar
+        new = entries.join(found, "key").where((F.col("class") > F.col("of")) & (F.col("size").isNull() | ~too_uneven)).select(
             F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
         if compared is not None:
             new = new.join(compared, ["a", "b"], "left_anti")
@@ -167,7 +169,7 @@ def linked(entries: DataFrame, elements: DataFrame, threshold: float, folder: st
         if leaders >= LEADERS:
             return classes
         now = entries.join(classes, entries["id"] == classes["node"], "left").select(
-            "key", "id", F.coalesce("component", "id").alias("class"))
+            "key", "id", "n_elements", F.coalesce("component", "id").alias("class"))
         mixed_keys = now.groupBy("key").agg((F.min("class") != F.max("class")).alias("mixed")).where("mixed").select("key")
         entries = write_table(now.join(mixed_keys, "key", "left_semi"), f"{folder}/entries-{turn + 1}")
         if entries.isEmpty():
@@ -194,8 +196,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, bands: int
     wordless = docs.select(F.col(id_col).cast("long").alias("id"), plain.alias("t")).where(~F.lower("t").rlike(r"[^\x00-/:-`{-\x7f]"))
     made_keys = made.where("has_words").select("id", "k1", "k2").unionByName(
         wordless.select("id", F.xxhash64(F.lit(1), "t").alias("k1"), F.xxhash64(F.lit(2), "t").alias("k2")))
-    texts = made.where("has_words").groupBy("k1", "k2").agg(F.min_by("bands", "id").alias("bands"), F.min("id").alias("id"))
-    entries = write_table(texts.where("id IS NOT NULL").select("id", F.explode("bands").alias("key")), f"{base}/entries-0")
+    texts = made.where("has_words").groupBy("k1", "k2").agg(
+        F.min_by("bands", "id").alias("bands"), F.min("id").alias("id"),
+        F.first(F.octet_length("elements") / 4).cast("int").alias("n_elements"))
+    entries = write_table(texts.where("id IS NOT NULL").select("id", "n_elements", F.explode("bands").alias("key")), f"{base}/entries-0")
     classes = linked(entries, made.select("id", "elements"), similarity, base)
     copies = made_keys.groupBy("k1", "k2").agg(F.min("id").alias("first"))
     named = copies.join(classes, copies["first"] == classes["node"], "left").select(
