@@ -88,10 +88,10 @@ def _ivw_sums(h: DataFrame) -> DataFrame:
 
 
 def _ivw_from_sums(sxy, sxx, syy, k):
-    b = sxy / sxx
+    b = F.try_divide(sxy, sxx)
     q = syy - 2 * b * sxy + b * b * sxx
-    sigma = F.sqrt(F.greatest(q, F.lit(0.0)) / (k - 1))
-    se = F.greatest(F.lit(1.0), F.coalesce(sigma, F.lit(1.0))) / F.sqrt(sxx)
+    sigma = F.sqrt(F.try_divide(F.greatest(q, F.lit(0.0)), (k - 1).cast("double")))
+    se = F.try_divide(F.greatest(F.lit(1.0), F.coalesce(sigma, F.lit(1.0))), F.sqrt(sxx))
     return b, se, q
 
 

@@ -152,8 +152,7 @@ def nearest_observation(index: DataFrame, labs: DataFrame, window_days: float =
     """
     rows = labs.where(F.col("value_as_number").isNotNull()).distinct()
     j = rows.join(index, rows.person_id == index.eid, "inner")
-    gap = F.timestamp_diff("MICROSECOND", F.col(index_col).cast("timestamp_ntz"),
-                           F.col("measured_at").cast("timestamp_ntz")) / F.lit(86_400_000_000.0)
+    gap = F.timestamp_diff("MICROSECOND", F.col(index_col), F.col("measured_at")) / F.lit(86_400_000_000.0)
     j = j.select("eid", "analyte", F.col("value_as_number").alias("value"), "measured_at",
                  gap.alias("gap_days")).where(F.abs("gap_days") <= window_days)
     best = j.groupBy("eid", "analyte").agg(

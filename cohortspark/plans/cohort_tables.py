@@ -252,7 +252,7 @@ def nearest_observation(spark: SparkSession, data_dir: str, window_days: float =
                         ) -> DataFrame:
     """Raw lab value per participant and analyte nearest to the visit."""
     index = _t(spark, data_dir, "participants").select(
-        "eid", F.col("visit_date").cast("timestamp").alias("index_time"))
+        "eid", F.timestamp_seconds(F.unix_date("visit_date") * 86_400).alias("index_time"))  # 00:00 UTC
     return L.nearest_observation(index, _t(spark, data_dir, "lab_results"), window_days)
 
 

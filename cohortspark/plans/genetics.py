@@ -606,7 +606,7 @@ def mr_multivariable(spark: SparkSession, data_dir: str, outcome: str = "hcm") -
     from cohortspark.operators.regression import ols_by_group
     vs = _vs(spark, data_dir)
     t = M.tested(vs)
-    traits = [r[0] for r in t.select("trait").distinct().orderBy("trait").limit(1000).collect()]
+    traits = [r[0] for r in t.select("trait").distinct().orderBy("trait").collect()]
     exposures = [x for x in traits if x != outcome]
     inst = M.instruments(vs, _ld(spark, data_dir)).where(F.col("trait") != outcome) \
         .select("variant_id").distinct()
