@@ -29,6 +29,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
         cuts = np.flatnonzero(np.diff(part)) + 1
         for a, b in zip(np.r_[0, cuts], np.r_[cuts, batch.num_rows]):
             yield batch.slice(int(a), int(b - a))
+            pa.default_memory_pool().release_unused()  # workers live on, and share a machine's memory
 
 
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

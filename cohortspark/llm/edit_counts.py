@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cohortspark.llm.batches import SpacedText, binary_rows, text_slices
 from cohortspark.llm.byte_bpe import BytePairCoder, coder
 
-SLICE_BYTES = 12_000_000
+SLICE_BYTES = 6_000_000
 
 
 class TokenTree:

@@ -36,7 +36,7 @@ BITS = 16
 SCRIPT_SHARE = 0.01
 
 #: Characters that a task scores at once.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 3_000_000
 
 
 @cache
