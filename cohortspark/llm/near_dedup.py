@@ -8,8 +8,8 @@ often as their weighted Jaccard similarity says.  Few darts are looked at: only
 ranks low enough that all coordinates are likely to be hit.
 
 Bands of the signatures bring similar texts together.  In each band's bucket
-all texts are compared with a leader, and those that links don't connect yet
-with more leaders.  So a bucket needs no list of all its pairs.
+all texts are compared with a leader, and those that this leaves apart only with
+texts that they can still resemble.  So a bucket needs no list of all its pairs.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.llm.batches import binary_rows, text_slices
+from cohortspark.llm.batches import binary_rows, offsets, text_slices
 from cohortspark.llm.components import connected_components
 from cohortspark.llm.shingles import SLICE_BYTES, hashed_words, mixed, runs, word_bytes
 from cohortspark.storage import job_dir, write_table
@@ -30,8 +30,6 @@ WORDS = 5
 SIMILARITY = 0.8
 #: At the similarity of 0.8, 24 bands of 6 coordinates miss one pair in 1,400; at 0.85, one in 80,000.
 BANDS, ROWS = 24, 6
-#: Most leaders that the texts of one bucket are compared with in a turn.
-LEADERS = 64
 
 
 def occurrences(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -118,63 +116,95 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, bands: int, rows: int)
     return found
 
 
-def similarities(pairs: DataFrame, elements: DataFrame) -> DataFrame:
-    """The weighted Jaccard similarity of each pair (a, b)."""
+def compared(pairs: DataFrame, elements: DataFrame) -> DataFrame:
+    """Each pair (a, b) with its weighted Jaccard ``similarity``, the sizes
+    ``n_a`` and ``n_b``, how many elements are ``common``, and those of a
+    ``beyond`` b."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = np.empty(batch.num_rows)
+            if batch.num_rows == 0:
+                continue
+            sizes, beyond = np.zeros((3, batch.num_rows), np.int32), []
             for i, (x, y) in enumerate(zip(batch.column("of_a"), batch.column("of_b"))):
                 x, y = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
-                both = np.concatenate([x, y])
-                both.sort()
-                common = np.count_nonzero(both[1:] == both[:-1])
-                out[i] = common / max(1, len(both) - common)
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(out)], ["a", "b", "similarity"])
+                only = x[y[np.minimum(np.searchsorted(y, x), len(y) - 1)] != x]
+                sizes[:, i] = len(x), len(y), len(x) - len(only)
+                beyond.append(only.view(np.int32))
+            lists = pa.ListArray.from_arrays(offsets(np.array([len(x) for x in beyond])).astype(np.int32), np.concatenate(beyond))
+            similarity = sizes[2] / (sizes[0] + sizes[1] - sizes[2])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(similarity), *map(pa.array, sizes), lists],
+                ["a", "b", "similarity", "n_a", "n_b", "common", "beyond"])
 
     return (pairs.join(elements.select(F.col("id").alias("a"), F.col("elements").alias("of_a")), "a")
             .join(elements.select(F.col("id").alias("b"), F.col("elements").alias("of_b")), "b")
-            .select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long, similarity double"))
+            .select("a", "b", "of_a", "of_b").mapInArrow(
+                compare, "a long, b long, similarity double, n_a int, n_b int, common int, beyond array<int>"))
+
+
+def with_leaders(entries: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each text and the leaders of its buckets.  Of a bucket's
+    texts the one that meets most others over all its buckets leads: among
+    edited copies that is the text they were made from."""
+    sizes = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    texts = entries.join(sizes, "key").groupBy("id").agg(F.sum("n").alias("company"), F.collect_list("key").alias("keys"))
+    shared = texts.select("id", "company", F.explode("keys").alias("key"))
+    leaders = shared.groupBy("key").agg(F.max(F.struct("company", (-F.col("id")).alias("id"))).alias("leader"))
+    return shared.join(leaders, "key").select(F.col("id").alias("a"), (-F.col("leader.id")).alias("b")).where("a != b").distinct()
+
+
+def unsettled(led: DataFrame, classes: DataFrame, threshold: float, folder: str) -> DataFrame:
+    """Pairs (a, b) with a common leader that may be similar although links
+    don't connect them.
+
+    One of the two, x, is then not similar to the leader.  Either they share an
+    element that the leader lacks, or all they share is the leader's, too.  The
+    second needs a y smaller than the leader, whose size is bounded by what x
+    shares with the leader.  So pairs meet by such elements and such sizes.
+    """
+    members = led.join(classes, led["a"] == classes["node"], "left").select(
+        F.col("a").alias("id"), F.col("b").alias("leader"), F.coalesce("component", "a").alias("class"), "similarity",
+        (F.col("similarity") < threshold).alias("apart"), F.col("n_a").alias("n"), F.col("n_b").alias("of_leader"), "common", "beyond")
+    members = members.join(members.where("apart").select("leader").distinct(), "leader", "left_semi")
+    by_element = write_table(members.select("leader", F.explode("beyond").alias("at"), "id", "class", "similarity", "apart", "n"),
+                             f"{folder}/beyond-leaders")
+    groups = (by_element.groupBy("leader", "at").agg(
+        F.bit_xor(F.xxhash64("id")).alias("texts"), F.count(F.lit(1)).alias("size"),
+        ((F.min("class") != F.max("class")) & F.max("apart")).alias("open")).where("open")
+        .groupBy("leader", "texts", "size").agg(F.min("at").alias("at")))  # the same texts meet once
+    by_element = by_element.join(groups.select("leader", "at"), ["leader", "at"])
+    most = F.col("common") * ((1 + threshold) / threshold) - F.col("n") + 1e-6  # size of a text that can be similar within the leader
+    by_size = members.where("apart").withColumn("least", F.ceil(F.col("n") * threshold - 1e-6)).withColumn(
+        "most", F.least(F.col("of_leader") - 1, F.floor(most))).where("least <= most").select(
+        "leader", F.explode(F.sequence(F.col("least").cast("int"), F.col("most").cast("int"))).alias("at"), "id", "class", "similarity", "apart", "n")
+    smaller = members.where(f"n < of_leader AND common >= n * {threshold} - 1e-6").select(
+        "leader", F.col("n").alias("at"), "id", "class", "similarity", "apart", "n")
+
+    def meet(some: DataFrame, others: DataFrame, once: str) -> DataFrame:
+        x, y = some.where("apart").alias("x"), others.alias("y")
+        return x.join(y, ["leader", "at"]).where(
+            f"x.class != y.class AND {once} AND abs(x.similarity - y.similarity) <= {1 - threshold + 1e-6}"  # distances obey the triangle inequality
+            f" AND least(x.n, y.n) >= {threshold} * greatest(x.n, y.n) - 1e-6").select(
+            F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+
+    return meet(by_element, by_element, "(x.id < y.id OR NOT y.apart)").unionByName(meet(by_size, smaller, "x.id != y.id")).distinct()
 
 
 def linked(entries: DataFrame, elements: DataFrame, threshold: float, folder: str) -> DataFrame:
     """Components (node, component) of the similar texts that share buckets.
 
-    ``entries``: (key, id, n_elements).  In each turn the texts of a bucket are compared
-    with its leaders: one at first, then up to four times as many, others each
-    time.  Texts that links already connect are not compared, and of two groups
-    only the texts of the one with the larger smallest id look for leaders in
-    the other.  A bucket whose texts are all connected is done.  So work grows with the entries and
-    not with their pairs.  A bucket of up to about LEADERS texts is compared
-    whole.  In a larger one, a text that resembles very few of the others can
-    be missed there; it mostly meets them in other bands too.
+    ``entries``: (key, id).  The texts of a bucket are compared with its leader.
+    That settles nearly all of them, as copies resemble their original.  The rest
+    are compared with those texts that they can resemble by what they have beyond
+    the leader.  The result is that of comparing all pairs of every bucket.
     """
-    entries, compared, turn, leaders = entries.withColumn("class", F.col("id")), None, 0, 1
-    while True:
-        slot = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(leaders))
-        first = F.min("id") if turn == 0 else F.min(F.struct("id", "class", "n_elements"))
-        found = entries.groupBy("key", slot.alias("slot")).agg(first.alias("leader"), F.count(F.lit(1)).alias("n"))
-        if turn == 0:
-            found = found.where("n > 1").select("key", "leader", F.col("leader").alias("of"), F.lit(None).cast("int").alias("size"))
-        else:
-            found = found.select("key", "leader.id", "leader.class", "leader.n_elements").toDF("key", "leader", "of", "size")
-        too_uneven = F.least("n_elements", "size") < threshold * F.greatest("n_elements", "size")  # to be similar
-        new = entries.join(found, "key").where((F.col("class") > F.col("of")) & (F.col("size").isNull() | ~too_uneven)).select(
-            F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
-        if compared is not None:
-            new = new.join(compared, ["a", "b"], "left_anti")
-        new = write_table(similarities(new, elements), f"{folder}/compared-{turn}")
-        compared = new if compared is None else compared.unionByName(new)
-        classes = connected_components(compared.where(F.col("similarity") >= threshold), f"{folder}/classes-{turn}")
-        if leaders >= LEADERS:
-            return classes
-        now = entries.join(classes, entries["id"] == classes["node"], "left").select(
-            "key", "id", "n_elements", F.coalesce("component", "id").alias("class"))
-        mixed_keys = now.groupBy("key").agg((F.min("class") != F.max("class")).alias("mixed")).where("mixed").select("key")
-        entries = write_table(now.join(mixed_keys, "key", "left_semi"), f"{folder}/entries-{turn + 1}")
-        if entries.isEmpty():
-            return classes
-        turn, leaders = turn + 1, leaders * 4
+    led = write_table(compared(with_leaders(entries), elements), f"{folder}/with-leaders")
+    links = led.where(F.col("similarity") >= threshold).select("a", "b")
+    classes = connected_components(links, f"{folder}/classes-of-leaders")
+    rest = compared(unsettled(led, classes, threshold, folder), elements).select("a", "b", "similarity")
+    rest = write_table(rest.where(F.col("similarity") >= threshold), f"{folder}/rest")
+    return connected_components(classes.toDF("a", "b").unionByName(rest.select("a", "b")), f"{folder}/classes")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS,
@@ -197,9 +227,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, bands: int
     made_keys = made.where("has_words").select("id", "k1", "k2").unionByName(
         wordless.select("id", F.xxhash64(F.lit(1), "t").alias("k1"), F.xxhash64(F.lit(2), "t").alias("k2")))
     texts = made.where("has_words").groupBy("k1", "k2").agg(
-        F.min_by("bands", "id").alias("bands"), F.min("id").alias("id"),
-        F.first(F.octet_length("elements") / 4).cast("int").alias("n_elements"))
-    entries = write_table(texts.where("id IS NOT NULL").select("id", "n_elements", F.explode("bands").alias("key")), f"{base}/entries-0")
+        F.min_by("bands", "id").alias("bands"), F.min("id").alias("id"))
+    entries = write_table(texts.where("id IS NOT NULL").select("id", F.explode("bands").alias("key")), f"{base}/entries")
     classes = linked(entries, made.select("id", "elements"), similarity, base)
     copies = made_keys.groupBy("k1", "k2").agg(F.min("id").alias("first"))
     named = copies.join(classes, copies["first"] == classes["node"], "left").select(

@@ -55,6 +55,31 @@ def test_classes_match_all_pairs(spark):
     assert got == classes(texts)
 
 
+def test_one_large_bucket_matches_all_pairs(spark, tmp_path):
+    # made-up sets: an original, copies at and beyond the threshold, shortened ones, and pairs of copies of copies
+    rng = np.random.default_rng(5)
+    new = lambda n: rng.integers(0, 2**32, n).astype(np.uint32)
+    original, common = new(200), new(12)
+    sets = [original]
+    for i in range(150):
+        kept = rng.permutation(original)[:rng.integers(150, 200)]
+        sets.append(np.concatenate([kept, new(rng.integers(0, 25)), common[:rng.integers(0, 13)] if i % 3 else common[:0]]))
+        if i % 5 == 0:
+            sets.append(np.concatenate([sets[-1][:-rng.integers(1, 30)], new(3)]))
+    sets = [np.unique(x) for x in sets]
+    elements = spark.createDataFrame([(i, x.tobytes()) for i, x in enumerate(sets)], "id long, elements binary")
+    entries = spark.range(len(sets)).selectExpr("id % 2 * 0 AS key", "id")
+    got = {r.node: r.component for r in N.linked(entries, elements, 0.8, str(tmp_path)).collect()}
+    found = np.arange(len(sets))
+    for i, x in enumerate(sets):
+        for j in range(i):
+            common_size = len(np.intersect1d(x, sets[j], assume_unique=True))
+            if common_size >= 0.8 * (len(x) + len(sets[j]) - common_size):
+                found[found == max(found[i], found[j])] = min(found[i], found[j])
+    assert len(set(found)) > 5
+    assert [got.get(i, i) for i in range(len(sets))] == found.tolist()
+
+
 def test_coordinates_agree_as_often_as_weights_overlap():
     rng = np.random.default_rng(2)
     x = rng.integers(0, 2**63, 300).astype(np.uint64)
