@@ -59,13 +59,9 @@ class TokenTree:
             self.sums[a:b + 1] = self.sums[2 * a:2 * b + 2].reshape(-1, 2, 2).sum(axis=1)
 
 
-def count_tokens(own: BytePairCoder, text: str) -> int:
-    return sum(map(len, own.pre_tokens([w.encode() for w in own.split(text)]))) // 4
-
-
-def apply_edit(tree: TokenTree, text: str, start: int, end: int, new: str, own: BytePairCoder) -> tuple[str, int]:
+def touched(tree: TokenTree, text: str, start: int, end: int, new: str) -> tuple[str, int, int, str]:
     """Replace characters ``start`` to ``end`` of the text by ``new``.  Returns
-    the edited text and how many characters were encoded again."""
+    the edited text, the first and last leaf to encode again, and their new text."""
     start = min(max(start, 0), len(text))
     end = min(max(end, start), len(text))
     first, a = tree.find(start)
@@ -76,9 +72,7 @@ def apply_edit(tree: TokenTree, text: str, start: int, end: int, new: str, own:
     if b < len(text):
         last, b = tree.find(b)
         b += int(tree.leaves[last, 0])
-    region = text[a:start] + new + text[end:b]
-    tree.replace(first, last, len(region), count_tokens(own, region))
-    return text[:start] + new + text[end:], len(region)
+    return text[:start] + new + text[end:], first, last, text[a:start] + new + text[end:b]
 
 
 def token_trees(docs: DataFrame, ranks: bytes, pattern: str, id_col: str = "doc_id", text_col: str = "text",
@@ -124,15 +118,24 @@ def edit_trees(trees: DataFrame, ranks: bytes, pattern: str) -> DataFrame:
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = coder(shared.value, pattern)
         for part in text_slices(batches, "text", SLICE_BYTES):
+            rows = part.to_pylist()
+            trees = [TokenTree(np.frombuffer(row["leaves"], np.uint32).reshape(-1, 2)) for row in rows]
+            texts, encoded = [row["text"] for row in rows], [0] * len(rows)
+            for turn in range(max(len(row["edits"] or []) for row in rows)):  # all texts' next edits are encoded together
+                some = [i for i, row in enumerate(rows) if turn < len(row["edits"] or [])]
+                regions = []
+                for i in some:
+                    e = rows[i]["edits"][turn]
+                    texts[i], *region = touched(trees[i], texts[i], e["start"], e["end"], e["new"] or "")
+                    regions.append(region)
+                _, counts = own.texts(pa.array([new for *_, new in regions], pa.string()))
+                for i, (first, last, new), n in zip(some, regions, counts.tolist()):
+                    trees[i].replace(first, last, len(new), n)
+                    encoded[i] += len(new)
             out = []
-            for row in part.to_pylist():
-                text, encoded = row["text"], 0
-                tree = TokenTree(np.frombuffer(row["leaves"], np.uint32).reshape(-1, 2))
-                for e in row["edits"] or []:
-                    text, n = apply_edit(tree, text, e["start"], e["end"], e["new"] or "", own)
-                    encoded += n
+            for row, tree, text, n in zip(rows, trees, texts, encoded):
                 leaves = tree.leaves[tree.leaves[:, 0] > 0] if text else tree.leaves[:1]
-                out.append((row["id"], text, leaves.astype(np.uint32).tobytes(), int(tree.sums[1, 1]), row["n_tokens"], encoded))
+                out.append((row["id"], text, leaves.astype(np.uint32).tobytes(), int(tree.sums[1, 1]), row["n_tokens"], n))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.string(), pa.binary(), *[pa.int64()] * 3))],
                 ["id", "text", "leaves", "n_tokens", "n_before", "n_encoded"])
