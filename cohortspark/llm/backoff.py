@@ -24,18 +24,24 @@ from cohortspark.storage import job_dir, write_table
 #: Factor for each step back to a shorter n-gram.
 BACKOFF = 0.4
 
+#: Words of the longest n-grams.
+LONGEST = 3
+
 #: Words of the corpus for each part of the count table.
-PART_WORDS = 3_000_000
+PART_WORDS = 2_000_000
 
 
-def grams(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of each word and of the pair that it ends (0 at a text's first
-    word), and all distinct ones in order."""
-    single = mixed(words, 11)
-    pair = np.zeros(len(words), np.uint64)
-    pair[1:] = mixed(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:], 12)
-    pair[bounds[:-1][np.diff(bounds) > 0]] = 0
-    return single, pair, np.unique(np.concatenate([single, pair[pair != 0]]))
+def grams(words: np.ndarray, bounds: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """For each length the hashes of the n-grams that the words end (0 where the
+    text has too few words before), all distinct ones in order, and their counts."""
+    place = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
+    found = [mixed(words, 11)]
+    for before in range(1, LONGEST):
+        longer = np.zeros(len(words), np.uint64)
+        longer[1:] = mixed(found[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:], 11 + before)
+        longer[place < before] = 0
+        found.append(longer)
+    return found, *np.unique(np.concatenate([x[x != 0] for x in found]), return_counts=True)
 
 
 def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -71,9 +77,8 @@ def corpus_counts(blocks: DataFrame, parts: int) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for i in range(b.num_rows) for r in b.slice(i, 1).to_pylist()):
-            single, pair, distinct = grams(*unpacked(row))
-            own = np.sort(np.concatenate([single, pair[pair != 0]]))
-            n = np.diff(np.r_[np.searchsorted(own, distinct), len(own)]).astype(np.uint32)
+            _, distinct, n = grams(*unpacked(row))
+            n = n.astype(np.uint32)
             part = part_of(distinct, parts)
             at = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else np.zeros(0, np.int64)
             ends = np.r_[at[1:], len(part)]
@@ -106,12 +111,14 @@ def short(hashes: np.ndarray) -> np.ndarray:
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", part_words: int = PART_WORDS,
                     work_dir: str | None = None) -> DataFrame:
-    """Log score of every document under word pairs of all others.
+    """Log score of every document under runs of up to three words of all others.
 
-    A word scores count(pair) / count(word before); if no other document has
-    the pair, ``BACKOFF`` times count(word) / corpus size; if none has the word
-    either, it counts as seen once, with one more ``BACKOFF``.  A text's first
-    word has no pair.  Words are runs of letters and digits in lower case.
+    A word scores count(triple) / count(the two words before); if no other
+    document has the triple, ``BACKOFF`` times count(pair) / count(word before);
+    if none has the pair, one more ``BACKOFF`` times count(word) / corpus size;
+    if none has the word either, it counts as seen once, with one more
+    ``BACKOFF``.  A text's first word has no pair, and its first two no triple.
+    Words are runs of letters and digits in lower case.
 
     Returns ``id_col``, ``n_words``, ``log_score`` (the sum) and ``mean_score``
     (per word).  Texts that are null or have no word have a sum of 0 and no
@@ -127,7 +134,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for i in range(b.num_rows) for r in b.slice(i, 1).to_pylist()):
             words, bounds = unpacked(row)
-            single, pair, distinct = grams(words, bounds)
+            found, distinct, _ = grams(words, bounds)
             counts = np.frombuffer(b"".join(a["counts"] for a in row["answers"] or []), np.uint32).astype(np.int64)
             text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
@@ -139,12 +146,15 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 out[where] = counts[number] - own[back]
                 return out
 
-            of_word, of_pair = others(single, np.arange(len(words))), others(pair, np.flatnonzero(pair))
-            before = np.r_[0, of_word[:-1]] if len(words) else of_word
-            value = np.log(np.where(of_word > 0, of_word, BACKOFF) / max(size, 1))
-            value += np.where(pair != 0, np.log(BACKOFF), 0)
-            seen = of_pair > 0
-            value[seen] = np.log(of_pair[seen] / np.maximum(before[seen], of_pair[seen]))
+            before = others(found[0], np.arange(len(words)))
+            value = np.log(np.where(before > 0, before, BACKOFF) / max(size, 1))
+            for hashes in found[1:]:
+                where = np.flatnonzero(hashes)
+                count = others(hashes, where)
+                value[where] += np.log(BACKOFF)
+                seen = np.flatnonzero(count > 0)
+                value[seen] = np.log(count[seen] / np.maximum(before[seen - 1], count[seen]))
+                before = count
             n = np.diff(bounds)
             total = np.bincount(text, value, len(n))
             yield pa.RecordBatch.from_arrays(

@@ -11,19 +11,19 @@ from conftest import ODD_TEXTS
 
 def plain(texts):
     words = ["".join(c if c.isalnum() or ord(c) > 127 else " " for c in (t or "").lower()).split() for t in texts]
-    pairs = [Counter(zip(w, w[1:])) for w in words]
-    singles = [Counter(w) for w in words]
-    all_pairs, all_singles = sum(pairs, Counter()), sum(singles, Counter())
-    size = all_singles.total()
-    for w, p, s in zip(words, pairs, singles):
-        total = 0.0
-        for i, x in enumerate(w):
-            seen = all_pairs[w[i - 1], x] - p[w[i - 1], x] if i else 0
-            if seen > 0:
-                total += math.log(seen / (all_singles[w[i - 1]] - s[w[i - 1]]))
-            else:
-                total += math.log((all_singles[x] - s[x] or S.BACKOFF) / size) + (math.log(S.BACKOFF) if i else 0)
-        yield len(w), total
+    grams = [[Counter(tuple(w[i:i + n]) for i in range(len(w) - n + 1)) for w in words] for n in (1, 2, 3)]
+    every = [sum(g, Counter()) for g in grams]
+    size = every[0].total()
+    for text, w in enumerate(words):
+        def others(gram):
+            return every[len(gram) - 1][gram] - grams[len(gram) - 1][text][gram]
+
+        def score(gram):
+            if len(gram) == 1:
+                return (others(gram) or S.BACKOFF) / size
+            return others(gram) / others(gram[:-1]) if others(gram) else S.BACKOFF * score(gram[1:])
+
+        yield len(w), sum(math.log(score(tuple(w[max(0, i - 2):i + 1]))) for i in range(len(w)))
 
 
 @pytest.mark.parametrize("part_words", [S.PART_WORDS, 50])
