@@ -49,6 +49,19 @@ def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Integers with their first bytes side by side, then their second, and so on:
+    the upper ones are mostly 0 and take no room."""
+    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), "zstd", asbytes=True)
+
+
+def integers(data: bytes, n: int, kind: type) -> np.ndarray:
+    """The ``n`` integers that ``packed`` took."""
+    width = np.dtype(kind).itemsize
+    columns = np.frombuffer(pa.decompress(data, n * width, "zstd"), np.uint8).reshape(width, n)
+    return np.ascontiguousarray(columns.T).view(kind).ravel()
+
+
 def unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
     number = np.frombuffer(pa.decompress(row["words"], 4 * row["n_words"], "zstd"), np.uint32)
     return np.frombuffer(row["vocabulary"], np.uint64)[number], np.array(row["bounds"], np.int64)
@@ -83,30 +96,24 @@ def corpus_counts(blocks: DataFrame, parts: int) -> DataFrame:
             at = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else np.zeros(0, np.int64)
             ends = np.r_[at[1:], len(part)]
             yield pa.RecordBatch.from_pydict({
-                "part": part[at], "block": np.full(len(at), row["block"]),
-                "hashes": pa.array([short(distinct[a:b]).tobytes() for a, b in zip(at, ends)], pa.binary()),
-                "n": pa.array([n[a:b].tobytes() for a, b in zip(at, ends)], pa.binary())})
+                "part": part[at], "block": np.full(len(at), row["block"]), "size": ends - at,
+                "hashes": pa.array([packed(np.diff(distinct[a:b], prepend=np.uint64(0))) for a, b in zip(at, ends)], pa.binary()),
+                "n": pa.array([packed(n[a:b]) for a, b in zip(at, ends)], pa.binary())})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [r for b in batches for r in b.to_pylist()]
         for part in sorted({r["part"] for r in rows}):
             own = [r for r in rows if r["part"] == part]
-            hashes = [np.frombuffer(r["hashes"], np.uint32) for r in own]
-            distinct, number = np.unique(np.concatenate(hashes), return_inverse=True)
-            total = np.bincount(number, np.concatenate([np.frombuffer(r["n"], np.uint32) for r in own]), len(distinct))
+            hashes = np.concatenate([np.cumsum(integers(r["hashes"], r["size"], np.uint64)) for r in own])
+            distinct, number = np.unique(hashes, return_inverse=True)
+            total = np.bincount(number, np.concatenate([integers(r["n"], r["size"], np.uint32) for r in own]), len(distinct))
             of_each = np.minimum(total, 2**32 - 1).astype(np.uint32)[number]
-            ends = np.cumsum([len(h) for h in hashes])
-            for r, h, end in zip(own, hashes, ends):
-                yield pa.RecordBatch.from_pydict({"block": [r["block"]], "part": [part], "counts": [of_each[end - len(h):end].tobytes()]})
-
-    return blocks.mapInArrow(ask, "part long, block long, hashes binary, n binary").repartition(parts, "part").mapInArrow(
-        answer, "block long, part long, counts binary")
-
+            for r, end in zip(own, np.cumsum([r["size"] for r in own])):
+                yield pa.RecordBatch.from_pydict({"block": [r["block"]], "part": [part], "size": [r["size"]],
+                                                  "counts": [packed(of_each[end - r["size"]:end])]})
 
-def short(hashes: np.ndarray) -> np.ndarray:
-    """32 bits that tell the n-grams of one part apart: a part holds a bounded
-    number of them, whatever the corpus."""
-    return (mixed(hashes, 13) >> np.uint64(32)).astype(np.uint32)
+    return blocks.mapInArrow(ask, "part long, block long, size long, hashes binary, n binary").repartition(parts, "part").mapInArrow(
+        answer, "block long, part long, size long, counts binary")
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", part_words: int = PART_WORDS,
@@ -129,13 +136,13 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     blocks = write_table(word_blocks(docs, id_col, text_col), f"{base}/blocks")
     size = blocks.agg(F.sum("n_words")).first()[0] or 0
     answers = corpus_counts(blocks, 1 + size // part_words).groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct("part", "counts"))).alias("answers"))  # one block's n-grams
+        F.sort_array(F.collect_list(F.struct("part", "size", "counts"))).alias("answers"))  # one block's n-grams
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for i in range(b.num_rows) for r in b.slice(i, 1).to_pylist()):
             words, bounds = unpacked(row)
             found, distinct, _ = grams(words, bounds)
-            counts = np.frombuffer(b"".join(a["counts"] for a in row["answers"] or []), np.uint32).astype(np.int64)
+            counts = np.concatenate([np.zeros(0, np.int64), *[integers(a["counts"], a["size"], np.uint32) for a in row["answers"] or []]])
             text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
             def others(hashes: np.ndarray, where: np.ndarray) -> np.ndarray:

@@ -38,5 +38,14 @@ def test_scores_match_plain_counts(spark, part_words):
         assert (r.mean_score is None) == (n == 0)
 
 
+def test_unseen_words_stay_unseen_among_many(spark):
+    # made up for this test: texts of numbers that occur once
+    n, texts = 20_000, 20
+    docs = spark.range(texts).selectExpr("id AS doc_id", f"array_join(sequence(id * {n}, id * {n} + {n - 1}), ' ') AS text")
+    unseen = math.log(S.BACKOFF / (n * texts))
+    want = n * unseen + (2 * n - 3) * math.log(S.BACKOFF)
+    assert all(math.isclose(r.log_score, want, rel_tol=1e-9) for r in S.score_documents(docs).collect())
+
+
 def test_no_rows(odd_docs):
     assert S.score_documents(odd_docs.limit(0)).count() == 0
