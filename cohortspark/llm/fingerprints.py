@@ -3,8 +3,8 @@
 Blank lines part sections and line ends part paragraphs.  A paragraph's digest
 covers its characters, a section's its paragraphs, and the root all sections.
 So equal roots mean equal texts, and where roots differ, the branches that
-differ tell which paragraphs were edited.  Hashes of the clauses, the leaves,
-tell how much two texts have in common.
+differ tell which paragraphs were edited.  Hashes of the clauses and of the
+pieces of long ones, the leaves, tell how much two texts have in common.
 """
 
 from __future__ import annotations
@@ -15,6 +15,15 @@ from pyspark.sql import functions as F
 #: A clause ends at a space after one of these marks, or with its paragraph.
 CLAUSE_END = r"(?<=[.,;:!?|]) |\n"
 
+#: Characters of a leaf.  Longer clauses are cut.
+LEAF_CHARS = 40
+
+#: A word with the space before it, or one character of a script that may have no spaces.
+WORD = r" ?(?:[!-\u0dff]+|[^\n])"
+
+#: In a long clause about one word in so many starts a piece.
+PIECE_WORDS = 8
+
 
 def branches(text: Column) -> Column:
     """Sections in order: their digest and those of their paragraphs."""
@@ -30,13 +39,24 @@ def root(tree: Column) -> Column:
     return F.sha2(F.array_join(F.transform(tree, lambda s: s["digest"]), ""), 256)
 
 
+def pieces(clause: Column) -> Column:
+    """A long clause in pieces.  Their first words are chosen by hash, so behind
+    an edit the same pieces follow again.  What is still too long is cut by length."""
+    words = F.regexp_extract_all(clause, F.lit(WORD), F.lit(0))
+    marked = F.transform(words, lambda w: F.when(
+        F.pmod(F.xxhash64(w), F.lit(PIECE_WORDS)) == 0, F.concat(F.lit("\n"), w)).otherwise(w))
+    return F.regexp_extract_all(F.array_join(marked, ""), F.lit(rf"[^\n]{{1,{LEAF_CHARS}}}"), F.lit(0))
+
+
 def leaves(text: Column) -> Column:
-    """Hashes of the distinct clauses of a text."""
-    return F.array_distinct(F.transform(F.split(F.coalesce(text, F.lit("")), CLAUSE_END), lambda c: F.xxhash64(c)))
+    """Hashes of the distinct clauses of a text, or of their pieces."""
+    parts = F.transform(F.split(F.coalesce(text, F.lit("")), CLAUSE_END),
+                        lambda c: F.when(F.length(c) > LEAF_CHARS, pieces(c)).otherwise(F.array(c)))
+    return F.array_distinct(F.transform(F.flatten(parts), lambda c: F.xxhash64(c)))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of two texts' clauses that both have: 1 for equal texts, 0 if none."""
+    """Share of two texts' leaves that both have: 1 for equal texts, 0 if none."""
     common = F.size(F.array_intersect(a, b))
     return common / (F.size(a) + F.size(b) - common)
 

@@ -27,3 +27,16 @@ def test_likeness(spark):
     got = spark.createDataFrame(rows, "a string, b string, want double").select(
         P.likeness(P.leaves(F.col("a")), P.leaves(F.col("b"))), "want").collect()
     assert all(r[0] == r[1] for r in got)
+
+
+def test_long_clauses_keep_what_an_edit_leaves(spark):
+    # made up for this test: texts without marks or line ends, some without spaces
+    words = " ".join(f"word{i * i}" for i in range(300))
+    signs = "".join(chr(0x4e00 + i * i % 5003) for i in range(900))
+    short = "ten plain words that no mark or line end ever parts"
+    texts = [words, signs, words.replace(" ", ""), short + " and more"]
+    rows = [(t, t[:len(t) * 2 // 3] + "x" * (len(t) // 3), 0.0 if len(t) < 100 else 0.5) for t in texts]
+    rows += [(t, "new " + t[:500] + " put in " + t[500:], 0.8) for t in texts[:2]]
+    got = spark.createDataFrame(rows, "a string, b string, least double").select(
+        P.likeness(P.leaves(F.col("a")), P.leaves(F.col("b"))), "least").collect()
+    assert all(r[0] > r[1] for r in got), got
