@@ -18,10 +18,6 @@ from cohortspark.storage import job_dir, write_table
 #: Share of a text's letters that its main language must hold.
 MAIN_LANGUAGE = 0.5
 
-#: Shorter lines are common by chance, and stay.
-SHARED_LINE_CHARS = 20
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or without a main language; name the
     language of those without a label."""
@@ -35,7 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each line that many documents share in one of them; documents
     that held nothing else go."""
-    kept = line_dedup.drop_common_lines(docs, min_docs=10, min_chars=SHARED_LINE_CHARS, keep_first=True)
+    kept = line_dedup.drop_common_lines(docs, min_docs=10, min_chars=1, keep_first=True)
     return (kept.where("n_dropped = 0 OR trim(text) != ''").withColumn("n_chars", F.length("text").cast("long"))
             .select(*docs.columns))
 
