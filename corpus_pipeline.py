@@ -18,13 +18,15 @@ from cohortspark.storage import job_dir, write_table
 #: Share of a text's letters that its main language must hold.
 MAIN_LANGUAGE = 0.5
 
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or without a main language; name the
     language of those without a label."""
     model = language_id.fit(docs.where(~language_id.held_out("doc_id")))
-    found = language_id.identify(docs, model).where(
-        (F.col("lang_pred") != "und") & (F.col("score") >= MAIN_LANGUAGE)).select("doc_id", "lang_pred").distinct()
-    return docs.join(found, "doc_id").select(
+    keyed = docs.withColumn("key", F.struct(*line_dedup.document_key("doc_id", "text")))
+    found = language_id.identify(keyed, model, id_col="key").where(
+        (F.col("lang_pred") != "und") & (F.col("score") >= MAIN_LANGUAGE)).select("key", "lang_pred").distinct()
+    return keyed.join(found, "key").select(
         *[F.coalesce("lang", "lang_pred").alias("lang") if c == "lang" else F.col(c) for c in docs.columns])
 
 
@@ -37,9 +39,14 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group."""
-    first = near_dedup.near_duplicates(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep the document with the smallest id of each group; one without an id
+    only where none has one.  Ids may be missing or repeated, so rows are told
+    apart by id and text."""
+    keyed = docs.select("*", *line_dedup.document_key("doc_id", "text"))
+    classes = near_dedup.near_duplicates(keyed, id_col="d1").distinct()
+    first = keyed.select("doc_id", "d1", "d2").join(classes, "d1").groupBy("class_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "d1", "d2")).alias("first")).select("first.d1", "first.d2")
+    return keyed.join(first, ["d1", "d2"], "left_semi").dropDuplicates(["d1", "d2"]).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

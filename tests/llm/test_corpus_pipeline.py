@@ -7,3 +7,16 @@ def test_short_shared_lines_stay_in_one_document(spark):
     docs = spark.createDataFrame([(i, f"text of number {i}\nand so on.", 0) for i in range(12)], "doc_id long, text string, n_chars long")
     got = {r.doc_id: r.text for r in P.drop_shared_lines(spark, docs, "").collect()}
     assert got == {i: f"text of number {i}" + "\nand so on." * (i == 0) for i in range(12)}
+
+
+def test_missing_and_repeated_ids_lose_no_text(spark):
+    # made up for this test: two texts under one id, two without an id, and copies
+    texts = ["the cat sat on the mat and looked at all of us", "a dog ran over the green field to its old house",
+             "we went to the market and bought bread for them", "in the evening they read long letters by the fire"]
+    rows = [(1, texts[0], "en"), (1, texts[1], "en"), (None, texts[2], "en"), (None, texts[3], "en"),
+            (None, texts[0], "en"), (5, texts[1], "en"), (1, texts[0], "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    key = lambda r: (r[0] or 0, r[1])
+    assert sorted(map(tuple, P.keep_known_languages(spark, docs, "").collect()), key=key) == sorted(rows, key=key)
+    got = [tuple(r) for r in P.keep_one_of_near_duplicates(spark, docs, "").collect()]
+    assert sorted(got, key=key) == sorted(rows[:4], key=key)
