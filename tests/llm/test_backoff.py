@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 from cohortspark.llm import backoff as S
-from conftest import ODD_TEXTS
+from odd_texts import ODD_TEXTS
 
 
 def plain(texts):

@@ -5,7 +5,7 @@ import random
 from cohortspark.llm import byte_bpe as B
 from cohortspark.llm import edit_counts as E
 from cohortspark.llm.queries import BYTE_BPE_PATTERN, byte_bpe_ranks
-from conftest import ODD_TEXTS
+from odd_texts import ODD_TEXTS
 
 
 def test_counts_match_full_encoding(spark):

@@ -4,7 +4,7 @@ import hashlib
 
 import pytest
 from cohortspark.llm import exact_dedup as D
-from conftest import ODD_TEXTS
+from odd_texts import ODD_TEXTS
 
 
 def lowered(text):

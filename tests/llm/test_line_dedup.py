@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 from cohortspark.llm import line_dedup as L
-from conftest import ODD_TEXTS
+from odd_texts import ODD_TEXTS
 
 
 def key(line):

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 from cohortspark.llm import near_dedup as N
 from cohortspark.llm.components import connected_components
-from conftest import ODD_TEXTS
+from odd_texts import ODD_TEXTS
 
 
 def shingle_counts(text):
