@@ -2,7 +2,7 @@
 
 from cohortspark.operators import summaries
 from cohortspark.plans import cohort_tables
-from conftest import data_dir
+from data_folders import data_dir
 from pyspark.sql import functions as F
 
 
