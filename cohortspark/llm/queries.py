@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.llm import backoff, byte_bpe, exact_dedup, language_id, line_dedup, mixing, near_dedup, token_files
+from cohortspark.llm import backoff, byte_bpe, exact_dedup, language_id, line_dedup, mixing, near_dedup, prefix_trie, token_files, whitening
 from cohortspark.sources.tables import read_table
 from cohortspark.storage import job_dir
 
@@ -83,3 +83,31 @@ def common_lines_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language-model score by the rest of the corpus."""
     return backoff.score_documents(read_table(spark, data_dir, "documents"))
+
+
+def rebuilt_conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trie of conversations that branch off the first of their five after up
+    to eight turns, as when an agent resumes a saved conversation."""
+    conv = F.col("conv_id")
+    return prefix_trie.prefix_trie(read_table(spark, data_dir, "conversations"), base_id=conv - conv % 5,
+                                   head_turns=F.crc32(conv.cast("string")) % 9)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding, from values in
+    steps of 1/1024.  Embeddings that are null or hold a null or non-finite
+    entry are left out, as are those of another length than most."""
+    finite = F.transform("embedding", lambda c: F.when(F.abs(c) < float("inf"), c.cast("double")))
+    whole = read_table(spark, data_dir, "embeddings").withColumn("embedding", finite).where("forall(embedding, c -> c IS NOT NULL)")
+    usual = whole.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first()
+    x = F.transform("embedding", lambda c: F.floor(c * 1024) + 100000)
+    rows = whole.where(F.size("embedding") == (usual["width"] if usual else 0)).select("vec_id", x.alias("x"))
+    model = whitening.fit(rows.select("x"))
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    shares = F.array(*[F.lit(float(s)) for s in model.explained])
+    return whitening.whiten(rows, model, "x").select(
+        "vec_id", whitening.squared_deviation(F.col("x"), model).alias("deviation"), F.posexplode("whitened").alias("i", "whitened")).select(
+        "vec_id", (F.col("i") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.nanvl(shares[F.col("i")], F.lit(None).cast("double")).alias("explained"),
+        F.lit(whitening.identity_error(rows.select("x"), model)).cast("double").alias("identity_error"))
