@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.llm import backoff, byte_bpe, exact_dedup, language_id, line_dedup, mixing, near_dedup, prefix_trie, token_files, whitening
+from cohortspark.llm import backoff, byte_bpe, exact_dedup, language_id, line_dedup, mixing, near_dedup, prefix_trie, quality, token_files, whitening
 from cohortspark.sources.tables import read_table
 from cohortspark.storage import job_dir
 
@@ -111,3 +111,15 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         "vec_id", (F.col("i") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
         F.nanvl(shares[F.col("i")], F.lit(None).cast("double")).alias("explained"),
         F.lit(whitening.identity_error(rows.select("x"), model)).cast("double").alias("identity_error"))
+
+
+#: Documents that score at least this much count as good.  Most labelled ones are, so doubtful ones stay.
+GOOD = 0.3
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document.  A fifth of the documents is held out:
+    their labels aren't learned from, so that the scores can be tested on them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return quality.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
