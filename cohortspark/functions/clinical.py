@@ -88,7 +88,12 @@ def egfr(creatinine_umol="creatinine_umol", age="age_at_visit", sex="sex") -> Co
     male: 142·min(c/0.9,1)^−0.302·max(c/0.9,1)^−1.2·0.9938^age, with c in
     mg/dL (µmol/L × 0.011312).  Null for a null or zero creatinine or sex.
     """
-    c = _c(creatinine_umol) * F.lit(0.011312)
+    return egfr_from_mg_per_dl(_c(creatinine_umol) * F.lit(0.011312), age, sex)
+
+
+def egfr_from_mg_per_dl(creatinine, age="age_at_visit", sex="sex") -> Column:
+    """The equation of :func:`egfr` for creatinine in mg/dL."""
+    c = _c(creatinine)
     sx = _c(sex)
     kappa = F.when(sx == "Female", 0.7).when(sx == "Male", 0.9)
     alpha = F.when(sx == "Female", -0.241).when(sx == "Male", -0.302)

@@ -83,6 +83,21 @@ def first_condition_date(diagnoses: DataFrame, prefixes=C.HCM_PREFIXES) -> DataF
     )
 
 
+def diagnosis_status(rows: DataFrame, diagnoses: DataFrame, prefixes=C.HCM_PREFIXES, lag_years: float = 5.0,
+                     date_col: str = "visit_date") -> DataFrame:
+    """``rows`` (eid, death_date, ``date_col``) with ``first_date`` of the
+    condition and whether it was diagnosed by the row's date, within
+    ``lag_years`` after it (or the person died of it by then), or ever."""
+    d = first_condition_date(diagnoses, prefixes)
+    limit = F.lit(lag_years * C.DAYS_PER_YEAR)
+    died = F.coalesce("death_coded", F.lit(False)) & (F.datediff("death_date", date_col) <= limit)
+    return rows.join(d, "eid", "left").select(
+        *[rows[c] for c in rows.columns], "first_date",
+        F.coalesce(F.col("first_date") <= F.col(date_col), F.lit(False)).alias("prevalent"),
+        (F.coalesce(F.datediff("first_date", date_col) <= limit, F.lit(False)) | F.coalesce(died, F.lit(False))).alias("within_lag"),
+        F.col("first_date").isNotNull().alias("ever"))
+
+
 def derived_covariates(participants: DataFrame) -> DataFrame:
     """Per participant: bmi, dbp, sbp, pulse pressure and eGFR (own values only)."""
     return participants.select(

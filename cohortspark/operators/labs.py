@@ -167,6 +167,24 @@ def nearest_observation(index: DataFrame, labs: DataFrame, window_days: float =
                                                "gap_days")
 
 
+def nearest_values(index: DataFrame, labs: DataFrame, items: list[str]) -> DataFrame:
+    """As-of join in both directions: ``index`` (eid, index_time and other
+    columns) with one struct column for each item, (gap, time, value), of the
+    person's measurement nearest in time; at equal gaps the earlier.
+
+    ``labs`` has person_id, item, value and measured_at.  ``value`` is null
+    where the chosen time holds different values, the struct where the person
+    has no measurement.  Measurements meet each index row of their own person
+    once and are reduced by a grouped minimum, so a person with a very long
+    record is spread over tasks."""
+    at = labs.groupBy("person_id", "item", "measured_at").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    gap = F.abs(F.timestamp_diff("MICROSECOND", F.col("index_time"), F.col("measured_at")))
+    found = F.struct(gap.alias("gap"), F.col("measured_at").alias("time"), F.when(F.col("low") == F.col("high"), F.col("low")).alias("value"))
+    keys = [index[c] for c in index.columns]
+    return index.join(at, index["eid"] == at["person_id"], "left").groupBy(*keys).agg(
+        *[F.min(F.when(F.col("item") == i, found)).alias(i) for i in items])
+
+
 # Smoking answers: kept when they mention any of these words; then mapped
 # in this order (first match wins).
 SMOKING_KEEP = ("tobacco", "smoke", "user", "yes")

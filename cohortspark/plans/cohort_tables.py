@@ -320,19 +320,8 @@ def diagnosis_status(spark: SparkSession, data_dir: str,
                      ) -> DataFrame:
     """Per participant: diagnosed by the visit, within ``lag_years`` after
     it (or died of it within that time), or ever."""
-    p = _t(spark, data_dir, "participants")
-    d = K.first_condition_date(_t(spark, data_dir, "diagnoses"), prefixes)
-    j = p.join(d, "eid", "left")
-    limit = F.lit(lag_years * C.DAYS_PER_YEAR)
-    gap = F.datediff("first_date", "visit_date")
-    death_in = F.coalesce(F.col("death_coded"), F.lit(False)) & \
-        (F.datediff("death_date", "visit_date") <= limit)
-    return j.select(
-        "eid", "first_date",
-        F.coalesce(F.col("first_date") <= F.col("visit_date"), F.lit(False)).alias("prevalent"),
-        (F.coalesce(gap <= limit, F.lit(False)) | F.coalesce(death_in, F.lit(False)))
-        .alias("within_lag"),
-        F.col("first_date").isNotNull().alias("ever"))
+    return K.diagnosis_status(_t(spark, data_dir, "participants"), _t(spark, data_dir, "diagnoses"), prefixes, lag_years).select(
+        "eid", "first_date", "prevalent", "within_lag", "ever")
 
 
 # Reference SQL of the case-control designs over ``participants`` and ``diagnoses``.

@@ -53,3 +53,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path)
+
+
+def write_by(df: DataFrame, path: str, *keys: str) -> DataFrame:
+    """Write ``df`` as Parquet in one folder per value of ``keys`` (overwrite)
+    and return the re-read table, with the same columns and types.
+
+    Rows are gathered by key first, so that tasks don't write a small file for
+    every key; a key with very many rows is spread over several files.
+    """
+    df.hint("rebalance", *keys).write.mode("overwrite").partitionBy(*keys).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -9,7 +9,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ["participants", "protein_panels", "protein_levels", "diagnoses", "lab_results",
-          "survey_answers", "variant_stats", "ld_pairs", "genotyped_samples", "genotypes"]
+          "survey_answers", "variant_stats", "ld_pairs", "genotyped_samples", "genotypes",
+          "variant_names", "build_blocks", "gene_scores", "stats_files"]
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
@@ -24,7 +25,7 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
