@@ -21,6 +21,7 @@ from cohortspark.functions.frames import attach
 from cohortspark.operators import cohort as K
 from cohortspark.operators import labs as L
 from cohortspark.operators import logistic as LG
+from cohortspark.operators import matching
 from cohortspark.operators import metrics as MT
 from cohortspark.operators.ranking import bh_adjust, rank_normalise, value_positions
 from cohortspark.operators.regression import ols_by_group, ols_diagnostics, vif_by_group
@@ -130,6 +131,15 @@ def propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _propensity(spark, data_dir).select("eid", "is_case", "score")
 
 
+CONTROLS_PER_CASE = [40, 100, 200, 250]
+
+
+def match_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Controls nearest to each HCM case in the age-sex propensity score, for
+    sets of 40 to 250 controls a case."""
+    return matching.match_controls(_propensity(spark, data_dir), CONTROLS_PER_CASE)
+
+
 def covariate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance of age and sex between cases and controls."""
     rows = _labelled_people(spark, data_dir).select(
