@@ -25,19 +25,15 @@ def position_id(chrom, pos, a, b) -> Column:
 
 def reference_ids(master: DataFrame) -> DataFrame:
     """Lookup of position-based id -> reference identifier from a master
-    list (chrom, pos, allele1, allele2, rsids).  Each master row answers
-    for both allele orders; ``rsids`` may list several comma-separated
-    identifiers (the first is used) or be 'NA' or null (no identifier).
-    When two master rows give one id, the smallest identifier wins so the
-    result does not depend on file order."""
-    first = F.trim(F.split(F.col("rsids"), ",").getItem(0))
-    m = master.where(F.col("rsids").isNotNull()).select(
-        "chrom", "pos", "allele1", "allele2", first.alias("rsid")) \
-        .where((F.col("rsid") != "NA") & (F.col("rsid") != ""))
-    ids = m.select(F.explode(F.array(position_id("chrom", "pos", "allele1", "allele2"),
-                                     position_id("chrom", "pos", "allele2", "allele1")))
-                   .alias("_id"), "rsid")
-    return ids.groupBy("_id").agg(F.min("rsid").alias("rsid"))
+    list (row_no, chrom, pos, allele1, allele2, rsids).  Each master row
+    answers for both allele orders; ``rsids`` may list several comma-separated
+    identifiers (the first is used) or be 'NA' or null (no identifier).  Later
+    rows replace earlier ones, also with no identifier."""
+    rsid = F.trim(F.split(F.col("rsids"), ",").getItem(0))
+    ids = master.select("row_no", F.when((rsid != "NA") & (rsid != ""), rsid).alias("rsid"), F.explode(F.array(
+        position_id("chrom", "pos", "allele1", "allele2"), position_id("chrom", "pos", "allele2", "allele1"))).alias("_id"))
+    last = ids.groupBy("_id").agg(F.max(F.struct("row_no", "rsid")).alias("last"))
+    return last.select("_id", F.col("last.rsid").alias("rsid")).where("rsid IS NOT NULL")
 
 
 def map_rsid(rows: DataFrame, master: DataFrame, id_col: str = "variant_id") -> DataFrame:

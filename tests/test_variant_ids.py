@@ -9,9 +9,9 @@ def test_map_rsid_both_orders_first_id_and_misses(spark):
         [("1:100_A_G", 1), ("1:100_G_A", 2), ("1:200_C_T", 3), ("2:5_AT_A", 4),
          ("3:7_G_C", 5), ("3:7_G_C", 6), (None, 7)], "variant_id string, k int")
     master = spark.createDataFrame(
-        [(1, 100, "A", "G", "rs10,rs11"), (1, 200, "C", "T", "NA"), (2, 5, "A", "AT", "rs5"),
-         (3, 7, "C", "G", None), (3, 7, "G", "C", "rs8"), (3, 7, "G", "C", "rs7")],
-        "chrom int, pos long, allele1 string, allele2 string, rsids string")
+        [(6, 3, 7, "G", "C", "rs7"), (1, 1, 100, "A", "G", "rs10,rs11"), (0, 1, 200, "C", "T", "rs9"),
+         (2, 1, 200, "T", "C", "NA"), (3, 2, 5, "A", "AT", "rs5"), (4, 3, 7, "C", "G", None), (5, 3, 7, "G", "C", "rs6")],
+        "row_no long, chrom int, pos long, allele1 string, allele2 string, rsids string")
     out = {r["k"]: (r["rsid"], r["mapped"]) for r in V.map_rsid(rows, master).collect()}
     assert out == {1: ("rs10", True), 2: ("rs10", True), 3: ("1:200_C_T", False),
                    4: ("rs5", True), 5: ("rs7", True), 6: ("rs7", True), 7: (None, False)}
