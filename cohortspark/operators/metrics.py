@@ -90,6 +90,26 @@ def roc_pr(df: DataFrame, score: str, label: str) -> DataFrame:
     return attach(au, ap)
 
 
+def score_metrics(df: DataFrame, by: list[str], score: str, label: str) -> DataFrame:
+    """Metrics of many scored sets in one pass, one row per ``by``: ROC AUC,
+    step-wise average precision, and accuracy, balanced accuracy, precision,
+    recall and F1 when scores from 0.5 up count as cases.  Null where a set
+    lacks the class that a metric needs."""
+    r = running_totals(_per_score(df, by, score, label), by, score, ["pos", "neg"], descending=True)
+    hit = F.col(score) >= 0.5
+    g = r.groupBy(*by).agg(
+        F.sum("pos").alias("P"), F.sum("neg").alias("N"),
+        F.sum(F.col("neg") * (F.col("cum_pos") - 0.5 * F.col("pos"))).alias("u"),
+        F.sum(F.col("pos") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).alias("a"),
+        F.sum(F.when(hit, F.col("pos")).otherwise(0.0)).alias("tp"), F.sum(F.when(hit, F.col("neg")).otherwise(0.0)).alias("fp"))
+    recall, precision = F.try_divide("tp", "P"), F.try_divide(F.col("tp"), F.col("tp") + F.col("fp"))
+    return g.select(
+        *by, F.try_divide(F.col("u"), F.col("P") * F.col("N")).alias("roc_auc"), F.try_divide("a", "P").alias("average_precision"),
+        ((F.col("tp") + F.col("N") - F.col("fp")) / (F.col("P") + F.col("N"))).alias("accuracy"),
+        ((recall + F.try_divide(F.col("N") - F.col("fp"), F.col("N"))) / 2).alias("balanced_accuracy"), precision.alias("precision"),
+        recall.alias("recall"), F.try_divide(2 * precision * recall, precision + recall).alias("f1"))
+
+
 def threshold_metrics(df: DataFrame, score: str, label: str, steps: int = 100) -> DataFrame:
     """Confusion counts and metrics at thresholds k/steps (k = 0..steps),
     predicting positive when score >= threshold; plus the Brier score.

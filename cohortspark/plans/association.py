@@ -292,9 +292,11 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_rows(spark, data_dir)
 
 
-def _anova(rows: DataFrame) -> DataFrame:
+def anova_by_protein(rows: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """One-way ANOVA F-ratio and p of each protein (and ``by``) between cases and controls."""
+    keys = [*(by or []), "field_name"]
     c, x = F.col("is_case"), F.col("value")
-    g = rows.groupBy("field_name").agg(
+    g = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(c).alias("_n1"), F.count_if(~c).alias("_n0"),
         F.sum(F.when(c, x)).alias("_s1"), F.sum(F.when(~c, x)).alias("_s0"),
         F.sum(x * x).alias("_ss"))
@@ -304,21 +306,21 @@ def _anova(rows: DataFrame) -> DataFrame:
     within = F.col("_ss") - F.col("_n1") * m1 * m1 - F.col("_n0") * m0 * m0
     ok = (F.col("_n1") > 0) & (F.col("_n0") > 0) & (F.col("n") > 2) & (within > 0)
     f = F.when(ok, between / (within / (F.col("n") - 2)))
-    g = g.select("field_name", "n", f.alias("f"))
+    g = g.select(*keys, "n", f.alias("f"))
     return g.withColumn("p", F.when(F.col("f").isNotNull(), PV.f_p("f", F.lit(1.0), F.col("n") - 2)))
 
 
 def anova_f(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-way ANOVA F-ratio per protein between cases and controls."""
     rows = protein_rows(spark, data_dir).join(labelled_people(spark, data_dir), "eid")
-    return _anova(rows)
+    return anova_by_protein(rows)
 
 
 def select_features(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Top 1% of proteins by F on the training split (ties kept), plus the
     covariates age_at_visit and sex."""
     train = split_rows(spark, data_dir).where(F.col("split") == "train").select("eid", "is_case")
-    f = _anova(protein_rows(spark, data_dir).join(train, "eid")).where(F.col("f").isNotNull())
+    f = anova_by_protein(protein_rows(spark, data_dir).join(train, "eid")).where(F.col("f").isNotNull())
     n = f.count()
     k = math.ceil(share * n)
     # one row per protein: a ranked result table
