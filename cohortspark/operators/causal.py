@@ -211,7 +211,8 @@ def _mad(x: np.ndarray) -> float:
 
 def weighted_mode_value(b: np.ndarray, w: np.ndarray, points: int = 512) -> float:
     """Highest point of the weighted normal kernel density of ``b``,
-    bandwidth 0.9 * min(sd, mad) * k^(-1/5), on a grid over range +/- 3h."""
+    bandwidth 0.9 * min(sd, mad) * k^(-1/5): the best point of a grid over
+    range +/- 3h, moved to where the density's slope is 0."""
     w = w / w.sum()
     k = b.size
     sd = float(np.std(b, ddof=1))
@@ -221,7 +222,13 @@ def weighted_mode_value(b: np.ndarray, w: np.ndarray, points: int = 512) -> floa
     dens = np.zeros(points)
     for bi, wi in zip(b, w):
         dens += wi * np.exp(-0.5 * ((grid - bi) / h) ** 2)
-    return float(grid[int(np.argmax(dens))])
+    top = int(np.argmax(dens))
+    low, high = grid[max(top - 1, 0)], grid[min(top + 1, points - 1)]
+    for _ in range(60):
+        mid = (low + high) / 2
+        rising = np.sum(w * (b - mid) * np.exp(-0.5 * ((mid - b) / h) ** 2)) > 0
+        low, high = (mid, high) if rising else (low, mid)
+    return float((low + high) / 2)
 
 
 ROBUST_SCHEMA = T.StructType([

@@ -24,6 +24,16 @@ from cohortspark.functions import distributions as D
 MAX_ITER = 25
 TOL = 1e-8
 MAX_ABS_BETA = 30.0
+#: A fit separates the classes when a term has less than this share of the
+#: information that it has in a model without effects.
+LEAST_INFORMATION = 1e-4
+
+
+def _separated(cov: np.ndarray, flat: np.ndarray, share: float) -> bool:
+    """``flat``: the information at coefficients of 0, where every weight is
+    1/4; ``share``: of events among the rows."""
+    without_effects = 1 / np.diag(np.linalg.inv(flat)) * 4 * share * (1 - share)
+    return bool(np.any(1 / np.diag(cov) < LEAST_INFORMATION * without_effects))
 
 
 def _sums(rows: DataFrame, by: list[str], xs: list[str]) -> DataFrame:
@@ -93,6 +103,7 @@ def logistic_by_group(df: DataFrame, by: list[str], y: str, xs: list[str],
                     H[i, j] = H[j, i] = r[f"_h{i}_{j}"]
             grad = np.array([r[f"_g{i}"] for i in range(p)], float)
             g["n"], g["ny"], g["H"] = int(r["_n"]), float(r["_ny"]), H
+            g.setdefault("flat", H)
             ll = float(r["_ll"])
             if g["ll"] is not None and abs(ll - g["ll"]) <= TOL * (abs(ll) + TOL):
                 g["converged"] = True
@@ -124,7 +135,7 @@ def logistic_by_group(df: DataFrame, by: list[str], y: str, xs: list[str],
                 cov = np.linalg.inv(g["H"])
             except np.linalg.LinAlgError:
                 ok = False
-        if ok and np.any(np.diag(cov) <= 0):
+        if ok and (np.any(np.diag(cov) <= 0) or _separated(cov, g["flat"], g["ny"] / g["n"])):
             ok = False
         rec.append(float(g["beta"][0]) if ok else None)
         for i in range(1, p):
