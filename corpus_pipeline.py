@@ -7,6 +7,8 @@ that is cut off can go on from the last complete stage.
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +21,22 @@ from cohortspark.storage import job_dir, write_table
 MAIN_LANGUAGE = 0.5
 
 
+def plain(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The same rows with columns named by their place, and those names, so
+    that no column of the documents can clash with a stage's own."""
+    names = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or without a main language; name the
     language of those without a label."""
     model = language_id.fit(docs.where(~language_id.held_out("doc_id")))
-    keyed = docs.withColumn("key", F.struct(*line_dedup.document_key("doc_id", "text")))
-    found = language_id.identify(keyed, model, id_col="key").where(
+    own, c = plain(docs)
+    keyed = own.withColumn("key", F.struct(*line_dedup.document_key(c["doc_id"], c["text"])))
+    found = language_id.identify(keyed, model, id_col="key", text_col=c["text"]).where(
         (F.col("lang_pred") != "und") & (F.col("score") >= MAIN_LANGUAGE)).select("key", "lang_pred").distinct()
-    return keyed.join(found, "key").select(
-        *[F.coalesce("lang", "lang_pred").alias("lang") if c == "lang" else F.col(c) for c in docs.columns])
+    return keyed.join(found, "key").withColumn(c["lang"], F.coalesce(c["lang"], "lang_pred")).select(*c.values()).toDF(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,24 +47,40 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
             .select(*docs.columns))
 
 
+def firsts_of_classes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Keys of the rows that stay, one for each class of near-duplicates, as a written table."""
+    keyed = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *line_dedup.document_key(id_col, text_col))
+    classes = near_dedup.near_duplicates(keyed, id_col="d1").distinct()
+    first = keyed.select("doc_id", "d1", "d2").join(classes, "d1").groupBy("class_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "d1", "d2")).alias("first"))
+    return write_table(first.select("first.d1", "first.d2"), job_dir(docs.sparkSession, "first_documents"))
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group; one without an id
     only where none has one.  Ids may be missing or repeated, so rows are told
     apart by id and text."""
-    keyed = docs.select("*", *line_dedup.document_key("doc_id", "text"))
-    classes = near_dedup.near_duplicates(keyed, id_col="d1").distinct()
-    first = keyed.select("doc_id", "d1", "d2").join(classes, "d1").groupBy("class_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "d1", "d2")).alias("first")).select("first.d1", "first.d2")
-    return keyed.join(first, ["d1", "d2"], "left_semi").dropDuplicates(["d1", "d2"]).select(*docs.columns)
+    own, c = plain(docs)
+    first = firsts_of_classes(own, c["doc_id"], c["text"])
+    # Spark deletes the shuffle files of finished jobs once both collectors have
+    # run; the texts, which move next, take as much disk again
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    keyed = own.select("*", *line_dedup.document_key(c["doc_id"], c["text"]))
+    return keyed.join(first, ["d1", "d2"], "left_semi").dropDuplicates(["d1", "d2"]).select(*c.values()).toDF(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents so that large sources weigh as the root of their size."""
-    return mixing.mix_sources(docs, power=0.5).select(*docs.columns)
+    """Repeat documents so that large sources weigh as the root of their size.
+    Null and empty texts have no size; rows with equal ids and texts are
+    repeated equally often."""
+    own, c = plain(docs)
+    mixed = mixing.mix_sources(own, power=0.5, id_col=c["doc_id"], source_col=c["source"], text_col=c["text"])
+    return mixed.select(*c.values()).toDF(*docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document: doc_id, n_tokens, token_ids."""
+    """Token ids of every row: doc_id, n_tokens, token_ids.  A null or empty text has none."""
     return byte_bpe.encode_texts(docs, byte_bpe_ranks(), BYTE_BPE_PATTERN).select(
         "doc_id", F.floor(F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")
 
