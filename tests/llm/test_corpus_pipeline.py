@@ -40,7 +40,7 @@ def test_all_stages_in_a_row(spark, tmp_path):
     words = "river stone lamp garden window silver morning letter bridge forest candle harbour winter yellow paper".split()
     line = lambda i: " ".join(np.random.default_rng(i).choice(words, 40))
     rows = [(i, f"{line(i)}\nshared by all of them", "en", "a", 1) for i in range(12)]
-    rows += [(50, rows[3][1].replace("shared", "known"), "en", "a", 1), (51, "12 + 34 = 46", None, "b", 1), (52, None, None, None, None)]
+    rows += [(50, rows[3][1].replace("them", "you"), "en", "a", 1), (51, "12 + 34 = 46", None, "b", 1), (52, None, None, None, None)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
     kept = P.keep_one_of_near_duplicates(spark, P.keep_known_languages(spark, docs, ""), "")
