@@ -24,8 +24,9 @@ def _t(spark, data_dir, name):
 
 
 def protein_rows(spark: SparkSession, data_dir: str, instance: int = 0) -> DataFrame:
-    """``(eid, field_name, value)`` of one visit, distinct, NaN and null dropped."""
-    return _assay_long(read_assay_wide(spark, data_dir), instance).distinct()
+    """``(eid, field_name, value)`` of one visit, NaN and null dropped.  The
+    assay table has one row per person, so the rows are distinct as they are."""
+    return _assay_long(read_assay_wide(spark, data_dir), instance)
 
 
 def labelled_people(spark: SparkSession, data_dir: str) -> DataFrame:
