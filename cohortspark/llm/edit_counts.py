@@ -3,11 +3,14 @@
 A text's pre-tokens, cut at single spaces, are the leaves of a segment tree
 that sums characters and tokens.  An edit finds its leaves by the character
 sums.  Only they and one leaf on either side are encoded again, as the leaves
-beyond start where no token can cross; then the sums above them are renewed.
+beyond start where no token can cross.  What was encoded is cut into leaves
+anew, so leaves stay short however many edits meet in one place; then the sums
+above them are renewed.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,11 +18,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.llm.batches import SpacedText, binary_rows, text_slices
+from cohortspark.llm.batches import SpacedText, binary_rows, offsets, spans, text_slices
 from cohortspark.llm.byte_bpe import BytePairCoder, coder
 
 SLICE_BYTES = 6_000_000
 
+#: No token crosses into a single space between two other characters.
+LEAF_START = re.compile(r"(?<=\S)(?= \S)")
+
+#: Empty leaves that are put in where an edit needs more leaves than it replaces.
+SPARE_LEAVES = 32
+
+
+def leaf_sums(own: BytePairCoder, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Cut each text into leaves: (characters, tokens) of all leaves, and where each text's start."""
+    number: dict[str, int] = {}
+    cut = [LEAF_START.split(t) for t in texts]
+    parts = [[number.setdefault(w, len(number)) for w in own.split(leaf)] for leaves in cut for leaf in leaves]
+    size = [len(ids) // 4 for ids in own.pre_tokens([w.encode() for w in number])]
+    chars = [len(leaf) for leaves in cut for leaf in leaves]
+    sums = np.array([chars, [sum([size[i] for i in ws]) for ws in parts]], np.int64).T
+    return sums, offsets(np.array([len(leaves) for leaves in cut], np.int64))
+
 
 class TokenTree:
     """Sums of characters and tokens over the leaves: node i has the children
@@ -49,11 +69,17 @@ class TokenTree:
                 node += 1
         return node - self.size, start
 
-    def replace(self, first: int, last: int, chars: int, tokens: int) -> None:
-        """Make the leaves from ``first`` to ``last`` one leaf, and renew the sums above."""
+    def replace(self, first: int, last: int, new: np.ndarray) -> None:
+        """Put other leaves in place of those from ``first`` to ``last``, and renew the sums above."""
+        while last - first + 1 < len(new) and last + 1 < self.n and not self.leaves[last + 1, 0]:
+            last += 1  # an empty leaf takes one more
+        if last - first + 1 < len(new):
+            spare = np.zeros((SPARE_LEAVES, 2), np.int64)
+            self.__init__(np.concatenate([self.leaves[:first], new, spare, self.leaves[last + 1:]]))
+            return
         a, b = self.size + first, self.size + last
         self.sums[a:b + 1] = 0
-        self.sums[a] = chars, tokens
+        self.sums[a:a + len(new)] = new
         while a > 1:
             a, b = a // 2, b // 2
             self.sums[a:b + 1] = self.sums[2 * a:2 * b + 2].reshape(-1, 2, 2).sum(axis=1)
@@ -88,14 +114,13 @@ def token_trees(docs: DataFrame, ranks: bytes, pattern: str, id_col: str = "doc_
         own = coder(shared.value, pattern)
         for part in text_slices(batches, "text", SLICE_BYTES):
             cut = SpacedText(part.column("text"))
-            number: dict[str, int] = {}
-            parts = [[number.setdefault(w, len(number)) for w in own.split(p)] for p in cut.pieces]
-            size = [len(ids) // 4 for ids in own.pre_tokens([w.encode() for w in number])]
-            leaf = np.array([(len(p), sum([size[i] for i in ws])) for p, ws in zip(cut.pieces, parts)], np.uint32)
-            pairs = leaf[cut.codes]
-            total = np.add.reduceat(pairs[:, 1], cut.bounds[:-1], dtype=np.int64)
+            leaf, at = leaf_sums(own, cut.pieces)
+            inner = np.diff(at)[cut.codes]  # a piece with odd white space may hold several leaves
+            bounds = offsets(inner)[cut.bounds]
+            pairs = leaf.astype(np.uint32)[spans(at[cut.codes], inner)]
+            total = np.add.reduceat(pairs[:, 1], bounds[:-1], dtype=np.int64)
             yield pa.RecordBatch.from_arrays(
-                [*part.columns, binary_rows(pairs.view(np.uint64).ravel(), cut.bounds), pa.array(total)],
+                [*part.columns, binary_rows(pairs.view(np.uint64).ravel(), bounds), pa.array(total)],
                 [*part.schema.names, "leaves", "n_tokens"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
@@ -128,9 +153,9 @@ def edit_trees(trees: DataFrame, ranks: bytes, pattern: str) -> DataFrame:
                     e = rows[i]["edits"][turn]
                     texts[i], *region = touched(trees[i], texts[i], e["start"], e["end"], e["new"] or "")
                     regions.append(region)
-                _, counts = own.texts(pa.array([new for *_, new in regions], pa.string()))
-                for i, (first, last, new), n in zip(some, regions, counts.tolist()):
-                    trees[i].replace(first, last, len(new), n)
+                sums, at = leaf_sums(own, [new for *_, new in regions])
+                for i, (first, last, new), a, b in zip(some, regions, at, at[1:]):
+                    trees[i].replace(first, last, sums[a:b])
                     encoded[i] += len(new)
             out = []
             for row, tree, text, n in zip(rows, trees, texts, encoded):
