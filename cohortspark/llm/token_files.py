@@ -6,7 +6,7 @@ three files of little-endian integers:
 - ``NAME.ids``: the ids of its documents, one after the other (unsigned, 16
   bits if the vocabulary fits, else 32);
 - ``NAME.offsets``: 64-bit, where each document starts in the shard, and the end;
-- ``NAME.docs``: 64-bit document ids.
+- ``NAME.docs``: 64-bit document ids, the lowest possible number for a row without one.
 
 The table ``manifest`` beside them holds each shard's base: the number of ids
 in all shards before it, so base + offset is a document's place in the corpus.
@@ -36,6 +36,9 @@ CACHE_WORDS = 400_000
 #: Words that are encoded as one string.
 JOINED_WORDS = 256
 
+#: Stands for a missing document id in the files.
+NO_ID = -2**63
+
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
@@ -126,8 +129,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, out_dir: str, end_id
     space.  ``end_id`` follows each document.  ``out_dir`` must be new and
     mounted on all machines.  A null text counts as empty and has the end id
     only; repeated document ids stay apart; no rows give an empty manifest.
-    The files can't name a row without an id, so such rows are left out.  Other
-    columns are not read.
+    Rows without an id come last.  Other columns are not read.
 
     Documents are dealt by ranges of their ids; each task writes one shard and
     renames its files when complete, so a task that runs again replaces them.
@@ -156,7 +158,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, out_dir: str, end_id
                 ids = np.insert(ids.astype(f"<u{bits // 8}"), ends, end_id)
                 ids.tofile(files[0])
                 (total + ends + np.arange(1, len(ends) + 1)).astype("<i8").tofile(files[1])
-                docs_here = part.column("id").to_numpy(zero_copy_only=False).astype("<i8")
+                docs_here = pc.fill_null(part.column("id"), NO_ID).to_numpy(zero_copy_only=False).astype("<i8")
                 docs_here.tofile(files[2])
                 first = int(docs_here[0]) if first is None else first
                 total, n = total + len(ids), n + len(docs_here)
@@ -172,7 +174,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, out_dir: str, end_id
             yield pa.RecordBatch.from_pydict({"shard": [shard], "first_id": [first], "documents": [n], "tokens": [total]})
 
     shards = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-              .where("id IS NOT NULL").repartitionByRange("id").sortWithinPartitions("id")
+              .repartitionByRange(F.asc_nulls_last("id")).sortWithinPartitions(F.asc_nulls_last("id"))
               .mapInArrow(write, "shard long, first_id long, documents long, tokens long"))
     rows = sorted(shards.collect(), key=lambda r: r.shard)  # one small row for each file
     bases = [0, *accumulate(r.tokens for r in rows)]
@@ -184,7 +186,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, out_dir: str, end_id
 
 
 def read_token_files(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Read token files back: doc_id, start, n_tokens, token_ids (32-bit little-endian).
+    """Read token files back: doc_id (null if it had none), start, n_tokens, token_ids (32-bit little-endian).
 
     ``start`` counts the ids of all documents before this one.  Tasks map the
     files of their shards and copy out a bounded run of documents at a time.
@@ -203,7 +205,7 @@ def read_token_files(spark: SparkSession, out_dir: str) -> DataFrame:
                 b = max(a + 1, int(np.searchsorted(at, at[a] + 2**22, "right")) - 1)
                 bounds = np.asarray(at[a:b + 1])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(docs[a:b]), pa.array(bounds[:-1] + row["base"]), pa.array(np.diff(bounds)),
+                    [pa.array(docs[a:b], mask=docs[a:b] == NO_ID), pa.array(bounds[:-1] + row["base"]), pa.array(np.diff(bounds)),
                      binary_rows(ids[bounds[0]:bounds[-1]].astype("<u4"), bounds - bounds[0])],
                     ["doc_id", "start", "n_tokens", "token_ids"])
                 a = b

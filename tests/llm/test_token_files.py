@@ -38,3 +38,12 @@ def test_no_documents(spark, odd_docs, tokenizer_json, tmp_path):
 def test_files_need_a_mounted_folder():
     with pytest.raises(ValueError):
         TF.mounted("hdfs://name/folder")
+
+
+def test_rows_without_an_id_come_last(spark, tokenizer_json, tmp_path):
+    docs = spark.createDataFrame([(None, "no id"), (7, "seven"), (-3, None), (None, "")], "doc_id long, text string")
+    out = f"{tmp_path}/no-ids"
+    TF.write_token_files(docs, tokenizer_json, out, end_id=2)
+    got = sorted(TF.read_token_files(spark, out).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in got] == [-3, 7, None, None]
+    assert sum(r.n_tokens for r in got) == got[-1].start + got[-1].n_tokens
