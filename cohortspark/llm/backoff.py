@@ -107,7 +107,7 @@ def corpus_counts(blocks: DataFrame, parts: int) -> DataFrame:
             hashes = np.concatenate([np.cumsum(integers(r["hashes"], r["size"], np.uint64)) for r in own])
             distinct, number = np.unique(hashes, return_inverse=True)
             total = np.bincount(number, np.concatenate([integers(r["n"], r["size"], np.uint32) for r in own]), len(distinct))
-            of_each = np.minimum(total, 2**32 - 1).astype(np.uint32)[number]
+            of_each = total.astype(np.uint64)[number]
             for r, end in zip(own, np.cumsum([r["size"] for r in own])):
                 yield pa.RecordBatch.from_pydict({"block": [r["block"]], "part": [part], "size": [r["size"]],
                                                   "counts": [packed(of_each[end - r["size"]:end])]})
@@ -142,7 +142,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for row in (r for b in batches for i in range(b.num_rows) for r in b.slice(i, 1).to_pylist()):
             words, bounds = unpacked(row)
             found, distinct, _ = grams(words, bounds)
-            counts = np.concatenate([np.zeros(0, np.int64), *[integers(a["counts"], a["size"], np.uint32) for a in row["answers"] or []]])
+            counts = np.concatenate([np.zeros(0, np.int64), *[integers(a["counts"], a["size"], np.uint64).astype(np.int64) for a in row["answers"] or []]])
             text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
             def others(hashes: np.ndarray, where: np.ndarray) -> np.ndarray:
