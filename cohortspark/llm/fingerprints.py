@@ -1,10 +1,11 @@
 """Document fingerprints: a hash tree over sections, paragraphs and clauses.
 
-Blank lines part sections and line ends part paragraphs.  A paragraph's digest
-covers its characters, a section's its paragraphs, and the root all sections.
-So equal roots mean equal texts, and where roots differ, the branches that
-differ tell which paragraphs were edited.  Hashes of the clauses and of the
-pieces of long ones, the leaves, tell how much two texts have in common.
+Blank lines part sections and line ends part paragraphs.  A paragraph's leaves
+are its clauses, or the pieces of long ones, and its digest covers all their
+characters; a section's digest covers its paragraphs, and the root all
+sections.  So equal roots mean equal texts, and where roots differ, the
+branches that differ tell which paragraphs were edited.  The leaves tell how
+much two texts have in common.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A clause ends at a space after one of these marks, or with its paragraph.
-CLAUSE_END = r"(?<=[.,;:!?|]) |\n"
+CLAUSE_END = r"(?<=[.,;:!?|]) "
 
 #: Characters of a leaf.  Longer clauses are cut.
 LEAF_CHARS = 40
@@ -26,10 +27,17 @@ PIECE_WORDS = 8
 
 
 def branches(text: Column) -> Column:
-    """Sections in order: their digest and those of their paragraphs."""
+    """Sections in order, each with its digest and paragraphs; a paragraph has
+    a digest and the hashes of its leaves."""
+    def paragraph(p: Column) -> Column:
+        clauses = F.flatten(F.transform(F.split(p, CLAUSE_END),
+                                        lambda c: F.when(F.length(c) > LEAF_CHARS, pieces(c)).otherwise(F.array(c))))
+        return F.struct(F.sha2(p, 256).alias("digest"), F.transform(clauses, lambda c: F.xxhash64(c)).alias("leaves"))
+
     def section(s: Column) -> Column:
-        paragraphs = F.transform(F.split(s, "\n"), lambda p: F.sha2(p, 256))
-        return F.struct(F.sha2(F.array_join(paragraphs, ""), 256).alias("digest"), paragraphs.alias("paragraphs"))
+        # an array of one is the way to name a value that is used twice
+        return F.transform(F.array(F.transform(F.split(s, "\n"), paragraph)), lambda ps: F.struct(
+            F.sha2(F.array_join(F.transform(ps, lambda p: p["digest"]), ""), 256).alias("digest"), ps.alias("paragraphs")))[0]
 
     return F.transform(F.split(F.coalesce(text, F.lit("")), "\n\n"), section)
 
@@ -48,11 +56,9 @@ def pieces(clause: Column) -> Column:
     return F.regexp_extract_all(F.array_join(marked, ""), F.lit(rf"[^\n]{{1,{LEAF_CHARS}}}"), F.lit(0))
 
 
-def leaves(text: Column) -> Column:
-    """Hashes of the distinct clauses of a text, or of their pieces."""
-    parts = F.transform(F.split(F.coalesce(text, F.lit("")), CLAUSE_END),
-                        lambda c: F.when(F.length(c) > LEAF_CHARS, pieces(c)).otherwise(F.array(c)))
-    return F.array_distinct(F.transform(F.flatten(parts), lambda c: F.xxhash64(c)))
+def leaves(tree: Column) -> Column:
+    """The distinct leaves below all branches."""
+    return F.array_distinct(F.flatten(F.transform(tree, lambda s: F.flatten(F.transform(s["paragraphs"], lambda p: p["leaves"])))))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -66,8 +72,8 @@ def edited_paragraphs(a: Column, b: Column) -> Column:
     differ.  Sections with equal digests are not looked into."""
     def within(pair: Column, i: Column) -> Column:
         one, other = pair["a"], pair["b"]
-        both = F.arrays_zip(F.coalesce(one["paragraphs"], F.array().cast("array<string>")).alias("x"),
-                            F.coalesce(other["paragraphs"], F.array().cast("array<string>")).alias("y"))
+        digests = [F.coalesce(F.transform(s["paragraphs"], lambda p: p["digest"]), F.array().cast("array<string>")) for s in (one, other)]
+        both = F.arrays_zip(digests[0].alias("x"), digests[1].alias("y"))
         places = F.transform(both, lambda p, j: F.when(
             ~p["x"].eqNullSafe(p["y"]), F.struct(i.alias("section"), j.alias("paragraph"))))
         return F.when(one["digest"].eqNullSafe(other["digest"]), F.array().cast("array<struct<section:int,paragraph:int>>")
@@ -85,4 +91,4 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return (docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
             .select(id_col, "_text", branches(F.col("_text")).alias("branches"))
             .select(id_col, F.length("_text").cast("long").alias("n_chars"), root(F.col("branches")).alias("fingerprint"),
-                    "branches", leaves(F.col("_text")).alias("leaves")))
+                    "branches", leaves(F.col("branches")).alias("leaves")))

@@ -25,7 +25,7 @@ def test_differing_branches_locate_edits(spark):
 def test_likeness(spark):
     rows = [("a b. c d. e", "a b. c d. f", 0.5), ("", "", 1.0), ("x", "y", 0.0), ("a. a. b", "b\na.", 1.0)]
     got = spark.createDataFrame(rows, "a string, b string, want double").select(
-        P.likeness(P.leaves(F.col("a")), P.leaves(F.col("b"))), "want").collect()
+        P.likeness(P.leaves(P.branches(F.col("a"))), P.leaves(P.branches(F.col("b")))), "want").collect()
     assert all(r[0] == r[1] for r in got)
 
 
@@ -38,5 +38,5 @@ def test_long_clauses_keep_what_an_edit_leaves(spark):
     rows = [(t, t[:len(t) * 2 // 3] + "x" * (len(t) // 3), 0.0 if len(t) < 100 else 0.5) for t in texts]
     rows += [(t, "new " + t[:500] + " put in " + t[500:], 0.8) for t in texts[:2]]
     got = spark.createDataFrame(rows, "a string, b string, least double").select(
-        P.likeness(P.leaves(F.col("a")), P.leaves(F.col("b"))), "least").collect()
+        P.likeness(P.leaves(P.branches(F.col("a"))), P.leaves(P.branches(F.col("b")))), "least").collect()
     assert all(r[0] > r[1] for r in got), got
