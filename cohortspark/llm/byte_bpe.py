@@ -26,10 +26,10 @@ NONE = np.int32(2**31 - 1)
 LONG_BYTES = 512
 
 #: Bytes of text, or of ids, that a task handles at once.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 
 #: Cells of one matrix.
-MATRIX_CELLS = 1_000_000
+MATRIX_CELLS = 125_000
 
 _CODERS: dict[str, BytePairCoder] = {}
 

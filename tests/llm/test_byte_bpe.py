@@ -1,5 +1,7 @@
 """Byte-pair ids against a reference encoder, and the exact way back."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from cohortspark.llm import byte_bpe as B
@@ -37,3 +39,15 @@ def test_matrix_and_heap_agree(ranks, monkeypatch):
 
 def test_no_rows(odd_docs, ranks):
     assert B.encode_texts(odd_docs.limit(0), ranks, BYTE_BPE_PATTERN).count() == 0
+
+
+def test_merging_many_words_takes_little_memory():
+    ranks = {bytes([b]): b for b in range(256)} | {bytes([a, b]): 256 + 26 * (a - 97) + b - 97 for a in range(97, 123) for b in range(97, 123)}
+    random = np.random.default_rng(2)
+    words = [w.tobytes() for w in random.integers(97, 123, (100_000, 10), dtype=np.uint8)]  # made up for the test
+    own = B.BytePairCoder(ranks, ".")
+    tracemalloc.start()
+    own.pre_tokens(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25_000_000
