@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.llm.batches import text_slices
 from cohortspark.llm.shingles import SLICE_BYTES, hashed_words, mixed, word_bytes
-from cohortspark.storage import job_dir, write_table
+from cohortspark.storage import free_shuffle_files, job_dir, write_table
 
 #: Factor for each step back to a shorter n-gram.
 BACKOFF = 0.4
@@ -63,23 +63,24 @@ def integers(data: bytes, n: int, kind: type) -> np.ndarray:
 
 
 def unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    number = np.frombuffer(pa.decompress(row["words"], 4 * row["n_words"], "zstd"), np.uint32)
-    return np.frombuffer(row["vocabulary"], np.uint64)[number], np.array(row["bounds"], np.int64)
+    return np.frombuffer(row["vocabulary"], np.uint64)[integers(row["words"], row["n_words"], np.uint32)], np.array(row["bounds"], np.int64)
 
 
 def word_blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One row per slice of texts: ids, where each text's words start, and the words."""
 
     def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
+        block_id = TaskContext.get().partitionId() << 32
         for part in text_slices(batches, "text", SLICE_BYTES):
             found = hashed_words(part.column("text"))
-            vocabulary, words = np.unique(found.words, return_inverse=True)
+            vocabulary, words, n = np.unique(found.words, return_inverse=True, return_counts=True)
+            frequent = np.argsort(-n, kind="stable")  # small numbers for frequent words take less room
+            number = np.empty(len(n), np.uint32)
+            number[frequent] = np.arange(len(n))
             yield pa.RecordBatch.from_pydict({
-                "block": [number], "ids": [part.column("id").to_pylist()], "bounds": [found.bounds.tolist()],
-                "n_words": [len(words)], "vocabulary": [vocabulary.tobytes()],
-                "words": [pa.compress(words.astype(np.uint32).tobytes(), "zstd", asbytes=True)]})
-            number += 1
+                "block": [block_id], "ids": [part.column("id").to_pylist()], "bounds": [found.bounds.tolist()],
+                "n_words": [len(words)], "vocabulary": [vocabulary[frequent].tobytes()], "words": [packed(number[words])]})
+            block_id += 1
 
     return docs.select(F.col(id_col).cast("long").alias("id"), word_bytes(F.col(text_col)).alias("text")).mapInArrow(
         block, "block long, ids array<long>, bounds array<long>, n_words long, vocabulary binary, words binary")
@@ -135,7 +136,9 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     base = job_dir(docs.sparkSession, "backoff", work_dir)
     blocks = write_table(word_blocks(docs, id_col, text_col), f"{base}/blocks")
     size = blocks.agg(F.sum("n_words")).first()[0] or 0
-    answers = corpus_counts(blocks, 1 + size // part_words).groupBy("block").agg(
+    counted = write_table(corpus_counts(blocks, 1 + size // part_words), f"{base}/counts")
+    free_shuffle_files(docs.sparkSession)  # the n-grams sent for counting take three times as much disk as the blocks, which move next
+    answers = counted.groupBy("block").agg(
         F.sort_array(F.collect_list(F.struct("part", "size", "counts"))).alias("answers"))  # one block's n-grams
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

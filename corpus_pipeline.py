@@ -7,15 +7,13 @@ that is cut off can go on from the last complete stage.
 
 from __future__ import annotations
 
-import gc
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.llm import byte_bpe, language_id, line_dedup, mixing, near_dedup
 from cohortspark.llm.queries import BYTE_BPE_PATTERN, byte_bpe_ranks
 from cohortspark.sources.tables import read_table
-from cohortspark.storage import job_dir, write_table
+from cohortspark.storage import free_shuffle_files, job_dir, write_table
 
 #: Share of a text's letters that its main language must hold.
 MAIN_LANGUAGE = 0.5
@@ -62,10 +60,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     apart by id and text."""
     own, c = plain(docs)
     first = firsts_of_classes(own, c["doc_id"], c["text"])
-    # Spark deletes the shuffle files of finished jobs once both collectors have
-    # run; the texts, which move next, take as much disk again
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    free_shuffle_files(spark)  # the texts, which move next, take as much disk again
     keyed = own.select("*", *line_dedup.document_key(c["doc_id"], c["text"]))
     return keyed.join(first, ["d1", "d2"], "left_semi").dropDuplicates(["d1", "d2"]).select(*c.values()).toDF(*docs.columns)
 

@@ -47,5 +47,13 @@ def test_unseen_words_stay_unseen_among_many(spark):
     assert all(math.isclose(r.log_score, want, rel_tol=1e-9) for r in S.score_documents(docs).collect())
 
 
+def test_blocks_take_little_room(spark):
+    # made up for this test: a few words are frequent and most are rare, as in real texts
+    rng = random.Random(3)
+    texts = [(i, " ".join(f"w{int(rng.paretovariate(0.7)) % 50_000}" for _ in range(5000))) for i in range(20)]
+    blocks = S.word_blocks(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1), "doc_id", "text")
+    assert blocks.selectExpr("sum(octet_length(words)) / sum(n_words)").first()[0] < 0.8
+
+
 def test_no_rows(odd_docs):
     assert S.score_documents(odd_docs.limit(0)).count() == 0
