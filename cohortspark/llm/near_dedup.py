@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.llm.batches import binary_rows, offsets, text_slices
@@ -162,24 +162,33 @@ def unsettled(led: DataFrame, classes: DataFrame, threshold: float, folder: str)
     element that the leader lacks, or all they share is the leader's, too.  The
     second needs a y smaller than the leader, whose size is bounded by what x
     shares with the leader.  So pairs meet by such elements and such sizes.
+
+    What a text shares with the leader also tells how many elements beyond it a
+    similar text must have, too.  So texts meet by their rarest elements only:
+    a passage that many of them hold doesn't bring all of them together.
     """
     members = led.join(classes, led["a"] == classes["node"], "left").select(
         F.col("a").alias("id"), F.col("b").alias("leader"), F.coalesce("component", "a").alias("class"), "similarity",
         (F.col("similarity") < threshold).alias("apart"), F.col("n_a").alias("n"), F.col("n_b").alias("of_leader"), "common", "beyond")
+    texts = ["id", "class", "similarity", "apart", "n", "common"]
     members = members.join(members.where("apart").select("leader").distinct(), "leader", "left_semi")
-    by_element = write_table(members.select("leader", F.explode("beyond").alias("at"), "id", "class", "similarity", "apart", "n"),
+    by_element = write_table(members.select("leader", F.explode("beyond").alias("at"), *texts),
                              f"{folder}/beyond-leaders")
     groups = (by_element.groupBy("leader", "at").agg(
         F.bit_xor(F.xxhash64("id")).alias("texts"), F.count(F.lit(1)).alias("size"),
         ((F.min("class") != F.max("class")) & F.max("apart")).alias("open")).where("open")
-        .groupBy("leader", "texts", "size").agg(F.min("at").alias("at")))  # the same texts meet once
-    by_element = by_element.join(groups.select("leader", "at"), ["leader", "at"])
+        .groupBy("leader", "texts", "size").agg(F.min("at").alias("at"), F.count(F.lit(1)).alias("elements")))  # the same texts meet once
+    # "rest": a text's elements from this one on, the rarest first; a similar text shares enough of those after their first common one
+    onwards = Window.partitionBy("leader", "id").orderBy(F.desc("size"), F.desc("at"))
+    by_element = by_element.join(groups.select("leader", "at", "size", "elements"), ["leader", "at"]).withColumn(
+        "rest", F.sum("elements").over(onwards)).where(f"rest >= n * {threshold} - common - 1e-6")
+    enough = f"least(x.rest, y.rest) >= (x.n + y.n) * {threshold / (1 + threshold)} - least(x.common, y.common) - 1e-6"
     most = F.col("common") * ((1 + threshold) / threshold) - F.col("n") + 1e-6  # size of a text that can be similar within the leader
     by_size = members.where("apart").withColumn("least", F.ceil(F.col("n") * threshold - 1e-6)).withColumn(
         "most", F.least(F.col("of_leader") - 1, F.floor(most))).where("least <= most").select(
-        "leader", F.explode(F.sequence(F.col("least").cast("int"), F.col("most").cast("int"))).alias("at"), "id", "class", "similarity", "apart", "n")
+        "leader", F.explode(F.sequence(F.col("least").cast("int"), F.col("most").cast("int"))).alias("at"), *texts)
     smaller = members.where(f"n < of_leader AND common >= n * {threshold} - 1e-6").select(
-        "leader", F.col("n").alias("at"), "id", "class", "similarity", "apart", "n")
+        "leader", F.col("n").alias("at"), *texts)
 
     def meet(some: DataFrame, others: DataFrame, once: str) -> DataFrame:
         x, y = some.where("apart").alias("x"), others.alias("y")
@@ -188,7 +197,7 @@ def unsettled(led: DataFrame, classes: DataFrame, threshold: float, folder: str)
             f" AND least(x.n, y.n) >= {threshold} * greatest(x.n, y.n) - 1e-6").select(
             F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
 
-    return meet(by_element, by_element, "(x.id < y.id OR NOT y.apart)").unionByName(meet(by_size, smaller, "x.id != y.id")).distinct()
+    return meet(by_element, by_element, f"(x.id < y.id OR NOT y.apart) AND {enough}").unionByName(meet(by_size, smaller, "x.id != y.id")).distinct()
 
 
 def linked(entries: DataFrame, elements: DataFrame, threshold: float, folder: str) -> DataFrame:

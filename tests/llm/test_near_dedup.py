@@ -80,6 +80,20 @@ def test_one_large_bucket_matches_all_pairs(spark, tmp_path):
     assert [got.get(i, i) for i in range(len(sets))] == found.tolist()
 
 
+def test_a_shared_passage_does_not_pair_all_its_texts(spark, tmp_path):
+    # made-up sets: an original, and texts that hold parts of it, one common passage and much of their own
+    rng = np.random.default_rng(7)
+    new = lambda n: rng.integers(0, 2**32, n).astype(np.uint32)
+    original, passage = new(200), new(20)
+    sets = [original] + [np.concatenate([rng.permutation(original)[:130], rng.permutation(passage)[:15], new(50)]) for _ in range(120)]
+    sets.append(np.concatenate([sets[-1][:-5], new(5)]))  # the only similar pair
+    elements = spark.createDataFrame([(i, np.unique(x).tobytes()) for i, x in enumerate(sets)], "id long, elements binary")
+    led = N.compared(N.with_leaders(spark.range(len(sets)).selectExpr("0 AS key", "id")), elements)
+    none = spark.createDataFrame([], "node long, component long")
+    pairs = [tuple(r) for r in N.unsettled(led, none, 0.8, str(tmp_path)).collect()]
+    assert (120, 121) in pairs and len(pairs) < len(sets)
+
+
 def test_coordinates_agree_as_often_as_weights_overlap():
     rng = np.random.default_rng(2)
     x = rng.integers(0, 2**63, 300).astype(np.uint64)
