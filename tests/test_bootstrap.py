@@ -42,3 +42,16 @@ def test_auc(spark, parts):
     for rep, auc in got.items():
         w = np.array([weight[i, rep] for i, *_ in people], float)
         assert auc == pytest.approx(w[case] @ above @ w[~case] / (w[case].sum() * w[~case].sum()), abs=1e-12)
+
+
+def test_means(spark):
+    random = np.random.default_rng(2)
+    people = [(i, [float(v) for v in row]) for i, row in enumerate(random.normal(size=(300, 3)))]
+    found = MT.bootstrap_means(spark.createDataFrame(people, "eid long, v array<double>"), "v", "eid", REPS)
+    assert not copies_rows(found)
+    weight, values = drawn(spark, range(300)), np.array([v for _, v in people])
+    got = {(r.place, r.rep): r["mean"] for r in found.collect()}
+    assert len(got) == 3 * REPS
+    for (place, rep), mean in got.items():
+        w = np.array([weight[i, rep] for i in range(300)], float)
+        assert mean == pytest.approx(w @ values[:, place] / w.sum(), abs=1e-12)
