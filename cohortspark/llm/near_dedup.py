@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cohortspark.llm.batches import binary_rows, offsets, text_slices
 from cohortspark.llm.components import connected_components
 from cohortspark.llm.shingles import SLICE_BYTES, hashed_words, mixed, runs, word_bytes
-from cohortspark.storage import job_dir, write_table
+from cohortspark.storage import free_shuffle_files, job_dir, write_table
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -209,6 +209,7 @@ def linked(entries: DataFrame, elements: DataFrame, threshold: float, folder: st
     the leader.  The result is that of comparing all pairs of every bucket.
     """
     led = write_table(compared(with_leaders(entries), elements), f"{folder}/with-leaders")
+    free_shuffle_files(led.sparkSession)  # all texts' elements moved for this; they move again below
     links = led.where(F.col("similarity") >= threshold).select("a", "b")
     classes = connected_components(links, f"{folder}/classes-of-leaders")
     rest = compared(unsettled(led, classes, threshold, folder), elements).select("a", "b", "similarity")

@@ -112,3 +112,11 @@ def test_components_of_a_path(spark, tmp_path):
 
 def test_no_rows(odd_docs):
     assert N.near_duplicates(odd_docs.limit(0)).count() == 0
+
+
+def test_shuffle_files_are_freed_after_the_leaders(spark, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(N, "free_shuffle_files", lambda _: written.append({p.name for p in (tmp_path / "near_dedup").iterdir()}))
+    docs = spark.createDataFrame([(1, "one two three four five six"), (2, "one two three four five six")], "doc_id long, text string")
+    N.near_duplicates(docs, work_dir=str(tmp_path))
+    assert len(written) == 1 and "with-leaders" in written[0] and "rest" not in written[0]
